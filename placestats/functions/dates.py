@@ -21,7 +21,7 @@ def calendar_date(date_taken: Column | str, min_year: int | None = 1900) -> Colu
     ``min_year``), else null."""
     text = _c(date_taken)
     head = F.substring(text, 1, 10)
-    parsed = F.try_to_date(head, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(head, "yyyy-MM-dd")
     ok = text.rlike(DATE_PREFIX) & (F.date_format(parsed, "yyyy-MM-dd") == head)
     if min_year is not None:
         ok = ok & (F.year(parsed) >= min_year)
