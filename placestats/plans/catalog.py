@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from placestats.plans import jobs, text_jobs
+from placestats.plans import analysis_jobs, jobs, text_jobs
 
 
 def _public(module) -> dict:
@@ -10,4 +10,4 @@ def _public(module) -> dict:
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__}
 
 
-JOBS = {**_public(jobs), **_public(text_jobs)}
+JOBS = {**_public(jobs), **_public(text_jobs), **_public(analysis_jobs)}
