@@ -6,7 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from placestats.operators import activity as act
+from placestats.operators import approx as ap
+from placestats.operators import graphs as gr
 from placestats.operators import quality as qa
+from placestats.operators.places import place_dimension
+from placestats.operators.visitors import photo_visits
 from placestats.plans import reports
 from placestats.sources.tables import read_photos, read_places
 
@@ -164,3 +168,59 @@ def tag_case_variants(spark: SparkSession, folder: str) -> DataFrame:
 def popular_localities_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Report A per country: five localities per country with their top tags."""
     return reports.popular_localities_by_country(read_photos(spark, folder), read_places(spark, folder))
+
+
+# Hierarchy and graphs ----------------------------------------------------------
+
+def nearest_listed_ancestor(spark: SparkSession, folder: str) -> DataFrame:
+    """Each place's nearest URL ancestor that has its own row."""
+    return gr.nearest_listed_ancestor(read_places(spark, folder))
+
+
+def place_ancestor_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """All (place, ancestor, distance) pairs of the URL hierarchy."""
+    return gr.place_ancestor_closure(read_places(spark, folder))
+
+
+def tag_cooccurrence_pairs(spark: SparkSession, folder: str, min_photos: int = 5) -> DataFrame:
+    """Tag pairs used together on at least five photo rows."""
+    return gr.tag_pair_counts(read_photos(spark, folder), min_photos)
+
+
+def tag_graph_components(spark: SparkSession, folder: str, min_photos: int = 20) -> DataFrame:
+    """Connected components of tags linked by co-use on twenty photo rows."""
+    return gr.tag_graph_components(read_photos(spark, folder), min_photos)
+
+
+def locality_shared_visitor_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of localities linked by shared photographers."""
+    photos, places = read_photos(spark, folder), read_places(spark, folder)
+    visits = photo_visits(photos, place_dimension(places))
+    return gr.locality_shared_visitor_rank(visits)
+
+
+# Approximations ----------------------------------------------------------------
+
+def approx_locality_photographers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched distinct photographers per locality URL."""
+    return ap.approx_locality_photographers(read_photos(spark, folder), read_places(spark, folder))
+
+
+def approx_country_heavy_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags above 1% of their country's tag uses."""
+    return ap.approx_country_heavy_tags(read_photos(spark, folder), read_places(spark, folder))
+
+
+def approx_owner_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of photos per photographer."""
+    return ap.approx_owner_activity_quantiles(read_photos(spark, folder))
+
+
+def approx_distinct_tags_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched distinct tags per year taken."""
+    return ap.approx_distinct_tags_per_year(read_photos(spark, folder))
+
+
+def sampled_locality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Photos per locality URL estimated from a 10% sample."""
+    return ap.sampled_locality_counts(read_photos(spark, folder), read_places(spark, folder))
