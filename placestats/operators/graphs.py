@@ -8,13 +8,13 @@ so a lost executor costs one round, not the whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from placestats.functions.tags import tag_list
 from placestats.operators.joins import DEFAULT_BROADCAST_LIMIT, join_dimension, fits_broadcast
 from placestats.operators.places import latest_version
-from placestats.session import checkpoint_dir
+from placestats.session import scratch_path
 
 
 # URL hierarchy ----------------------------------------------------------------
@@ -112,25 +112,29 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     component, by min-label propagation over an undirected edge list.
 
     Each round every node takes the least label among itself and its
-    neighbours; rounds stop when no label changes.  State is checkpointed
-    every round.
+    neighbours; rounds stop when no label changes.  Each round's labels are
+    written to the shared checkpoint folder.
     """
     spark = edges.sparkSession
-    checkpoint_dir(spark)
+    run = scratch_path(spark, "components")
     und = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
                 .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
                 .distinct().checkpoint())
     labels = und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         offers = (und.join(labels.withColumnRenamed("node", "b"), "b")
                      .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("_offer")))
-        updated = (labels.join(offers, "node", "left")
-                         .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                                 (F.coalesce("_offer", "label") < F.col("label")).alias("_changed"))
-                         .checkpoint())
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+        updated = labels.join(offers, "node", "left").select(
+            "node", F.least("label", F.coalesce("_offer", "label")).alias("label"),
+            (F.coalesce("_offer", "label") < F.col("label")).alias("_changed"))
+        # One job per round: the new labels are written (cutting the lineage)
+        # and the number of changed labels is observed during the write.
+        seen = Observation("changed")
+        path = f"{run}/round={round_no}"
+        (updated.observe(seen, F.count(F.when(F.col("_changed"), 1)).alias("changed"))
+                .drop("_changed").write.parquet(path))
+        labels = spark.read.parquet(path)
+        if seen.get["changed"] == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
 
@@ -167,16 +171,31 @@ def shared_visitor_edges(visits: DataFrame, min_shared: int = 3) -> DataFrame:
                       .unionByName(undirected.select(F.col("b").alias("src"), F.col("a").alias("dst"), "weight")))
 
 
+def _write_round(ranks: DataFrame, path: str) -> tuple[DataFrame, float]:
+    """Write one round's ranks to ``path`` and read them back.
+
+    The write cuts the lineage (a lost executor costs at most one round), and
+    the rank held by nodes without out-edges is observed while writing, in the
+    same job; the write is the job's final stage, so each task counts once.
+    """
+    seen = Observation("dangling")
+    held = F.coalesce(F.sum(F.when(~F.col("_has_out"), F.col("rank_score"))), F.lit(0.0)).alias("D")
+    ranks.observe(seen, held).write.parquet(path)
+    return ranks.sparkSession.read.parquet(path), float(seen.get["D"])
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, iterations: int = 30,
              node: str = "node") -> DataFrame:
     """Weighted PageRank: r(b) = (1-d)/N + d * (sum_a r(a) w(a,b)/W(a) + D/N),
     with D the rank held by nodes without out-edges; start 1/N.
 
-    ``nodes`` has column ``node``; ``edges`` has src, dst, weight.  The rank
-    table is checkpointed every round.
+    ``nodes`` has column ``node``; ``edges`` has src, dst, weight.  Each round
+    is one job: the ranks flow along the links, are unioned with the current
+    rank table and summed per node in a single (map-side combined) shuffle,
+    and the result is written to the shared checkpoint folder.
     """
     spark = nodes.sparkSession
-    checkpoint_dir(spark)
+    run = scratch_path(spark, "pagerank")
     nodes = nodes.select(F.col(node).alias("node")).distinct().checkpoint()
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_W"))
@@ -184,20 +203,22 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, iteratio
                   .select("src", "dst", (F.col("weight") / F.col("_W")).alias("_share")).checkpoint())
     if fits_broadcast(links):
         links = F.broadcast(links)
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    ranks = nodes.withColumn("rank_score", F.lit(1.0 / n)).checkpoint()
-    for _ in range(iterations):
-        dangling = (ranks.join(has_out, "node", "left").where(F.col("_has_out").isNull())
-                         .agg(F.coalesce(F.sum("rank_score"), F.lit(0.0))).scalar())
-        flow = (links.join(ranks.withColumnRenamed("node", "src"), "src")
-                     .groupBy(F.col("dst").alias("node"))
-                     .agg(F.sum(F.col("rank_score") * F.col("_share")).alias("_in")))
-        ranks = (nodes.join(flow, "node", "left")
-                      .select("node", (F.lit((1 - damping) / n)
-                                       + damping * (F.coalesce("_in", F.lit(0.0)) + dangling / n))
-                              .alias("rank_score"))
-                      .checkpoint())
-    return ranks
+    senders = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
+    start = nodes.join(F.broadcast(senders) if fits_broadcast(senders) else senders, "node", "left").select(
+        "node", F.col("_has_out").isNotNull().alias("_has_out"), F.lit(1.0 / n).alias("rank_score"))
+    ranks, dangling = _write_round(start, f"{run}/round=0")
+    for round_no in range(1, iterations + 1):
+        flow = links.join(ranks.select(F.col("node").alias("src"), "rank_score"), "src").select(
+            F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("_has_out"),
+            (F.col("rank_score") * F.col("_share")).alias("_c"))
+        summed = (ranks.select("node", "_has_out", F.lit(0.0).alias("_c")).unionByName(flow)
+                       .groupBy("node").agg(F.max("_has_out").alias("_has_out"), F.sum("_c").alias("_in"))
+                       .where(F.col("_has_out").isNotNull()))
+        step = summed.select("node", "_has_out",
+                             (F.lit((1 - damping) / n) + damping * (F.col("_in") + F.lit(dangling / n)))
+                             .alias("rank_score"))
+        ranks, dangling = _write_round(step, f"{run}/round={round_no}")
+    return ranks.select("node", "rank_score")
 
 
 def locality_shared_visitor_rank(visits: DataFrame, min_shared: int = 3, iterations: int = 30) -> DataFrame:
