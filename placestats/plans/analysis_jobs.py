@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from placestats.operators import activity as act
 from placestats.operators import approx as ap
 from placestats.operators import graphs as gr
+from placestats.operators import hotspots as hs
 from placestats.operators import quality as qa
+from placestats.operators import tag_model as tm
 from placestats.operators.places import place_dimension
 from placestats.operators.visitors import photo_visits
 from placestats.plans import reports
@@ -224,3 +226,20 @@ def approx_distinct_tags_per_year(spark: SparkSession, folder: str) -> DataFrame
 def sampled_locality_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Photos per locality URL estimated from a 10% sample."""
     return ap.sampled_locality_counts(read_photos(spark, folder), read_places(spark, folder))
+
+
+# Learned and clustered ---------------------------------------------------------
+
+def photo_hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Touching dense 0.01-degree cells of placed photos, grouped into hotspots."""
+    return hs.photo_hotspot_clusters(read_photos(spark, folder), read_places(spark, folder))
+
+
+def tag_locality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-fold locality predictions from tags for every placed photo."""
+    return tm.tag_locality_classifier(read_photos(spark, folder), read_places(spark, folder))
+
+
+def unmatched_photo_locality_guess(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested localities for photos without a usable place."""
+    return tm.unmatched_photo_locality_guess(read_photos(spark, folder), read_places(spark, folder))
