@@ -150,23 +150,46 @@ def tag_graph_components(photos: DataFrame, min_photos: int = 20) -> DataFrame:
 
 # Locality graph ----------------------------------------------------------------
 
-def shared_visitor_edges(visits: DataFrame, min_shared: int = 3) -> DataFrame:
+def _block_pairs(lists: DataFrame, key: str, items: str, block: int) -> DataFrame:
+    """(a, b) for every pair a < b of each sorted, distinct ``items`` list.
+
+    A long list is cut into blocks of ``block`` items and every pair of
+    blocks becomes its own row, spread over the cluster before the pairs are
+    formed, so one owner with a very long list is many small tasks instead of
+    one huge one.
+    """
+    n_blocks = F.ceil(F.size(items) / F.lit(block)).cast("int")
+    ids = F.sequence(F.lit(0), n_blocks - 1)
+    block_pairs = F.flatten(F.transform(ids, lambda i: F.transform(
+        F.filter(ids, lambda j: j >= i), lambda j: F.struct(i.alias("i"), j.alias("j")))))
+    rows = (lists.select(key, items, F.explode(block_pairs).alias("bp"))
+                 .repartition(key, "bp")
+                 .select(F.slice(items, F.col("bp.i") * block + 1, block).alias("x"),
+                         F.slice(items, F.col("bp.j") * block + 1, block).alias("y"),
+                         (F.col("bp.i") == F.col("bp.j")).alias("same")))
+    within = F.flatten(F.transform(F.col("x"), lambda a, k: F.transform(
+        F.slice(F.col("x"), k + 2, F.size(F.col("x"))), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    across = F.flatten(F.transform(F.col("x"), lambda a: F.transform(
+        F.col("y"), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    pairs = rows.select(F.explode(F.when(F.col("same"), within).otherwise(across)).alias("p"))
+    return pairs.select(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
+
+
+def shared_visitor_edges(visits: DataFrame, min_shared: int = 3, block: int = 256) -> DataFrame:
     """(src, dst, weight): ordered pairs of different locality URLs sharing at
     least ``min_shared`` distinct photographers.
 
     Owners are first reduced to their distinct localities, so one owner adds
-    at most (localities visited)^2 pairs, whatever their number of photos.
+    at most (localities visited)^2 pairs, whatever their number of photos;
+    long lists are split into blocks (:func:`_block_pairs`) and the pair
+    counts are combined map-side before the shuffle.
     """
     per_owner = (visits.select("owner", "locality_url").distinct()
                        .groupBy("owner").agg(F.array_sort(F.collect_list("locality_url")).alias("l"))
                        .where(F.size("l") >= 2))
-    pairs = per_owner.select(F.explode(F.flatten(F.transform(
-        F.col("l"), lambda x, i: F.transform(F.slice(F.col("l"), i + 2, F.size(F.col("l"))),
-                                             lambda y: F.struct(x.alias("a"), y.alias("b"))))))
-        .alias("p"))
-    undirected = (pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
-                       .agg(F.count(F.lit(1)).alias("weight"))
-                       .where(F.col("weight") >= min_shared))
+    undirected = (_block_pairs(per_owner, "owner", "l", block)
+                  .groupBy("a", "b").agg(F.count(F.lit(1)).alias("weight"))
+                  .where(F.col("weight") >= min_shared))
     return (undirected.select(F.col("a").alias("src"), F.col("b").alias("dst"), "weight")
                       .unionByName(undirected.select(F.col("b").alias("src"), F.col("a").alias("dst"), "weight")))
 
@@ -201,14 +224,16 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, iteratio
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_W"))
     links = (edges.join(out_w, "src")
                   .select("src", "dst", (F.col("weight") / F.col("_W")).alias("_share")).checkpoint())
-    if fits_broadcast(links):
-        links = F.broadcast(links)
     senders = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     start = nodes.join(F.broadcast(senders) if fits_broadcast(senders) else senders, "node", "left").select(
         "node", F.col("_has_out").isNotNull().alias("_has_out"), F.lit(1.0 / n).alias("rank_score"))
     ranks, dangling = _write_round(start, f"{run}/round=0")
+    # The rank table (one row per node) is the side that is copied to every
+    # executor; the links stay where their checkpoint files are.
+    small_ranks = fits_broadcast(ranks)
     for round_no in range(1, iterations + 1):
-        flow = links.join(ranks.select(F.col("node").alias("src"), "rank_score"), "src").select(
+        sent = ranks.select(F.col("node").alias("src"), "rank_score")
+        flow = links.join(F.broadcast(sent) if small_ranks else sent, "src").select(
             F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("_has_out"),
             (F.col("rank_score") * F.col("_share")).alias("_c"))
         summed = (ranks.select("node", "_has_out", F.lit(0.0).alias("_c")).unionByName(flow)

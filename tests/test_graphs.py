@@ -86,3 +86,22 @@ def test_shared_visitor_edges_need_three_owners(spark):
     edges = {(r.src, r.dst): r.weight for r in gr.shared_visitor_edges(visits).collect()}
     assert edges == {("/A", "/B"): 3, ("/B", "/A"): 3}
     assert visits.where(F.col("owner") == "u1").count() == 3
+
+
+def test_shared_visitor_edges_are_the_same_in_small_blocks(spark):
+    # Made-up visits: one owner with many localities, so lists span blocks.
+    rng = np.random.default_rng(7)
+    rows = [("hot", f"/L{i:02d}") for i in range(23)]
+    rows += [(f"u{k}", f"/L{int(j):02d}") for k in range(12) for j in rng.choice(23, size=int(rng.integers(2, 15)))]
+    visits = spark.createDataFrame(rows, "owner string, locality_url string")
+    owners = {}
+    for o, loc in rows:
+        owners.setdefault(o, set()).add(loc)
+    expected = {}
+    for locs in owners.values():
+        for a, b in itertools.permutations(sorted(locs), 2):
+            expected[(a, b)] = expected.get((a, b), 0) + 1
+    expected = {k: v for k, v in expected.items() if v >= 3}
+    for block in (2, 5, 256):
+        got = {(r.src, r.dst): r.weight for r in gr.shared_visitor_edges(visits, block=block).collect()}
+        assert got == expected, block
