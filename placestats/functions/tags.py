@@ -35,5 +35,7 @@ def clean_tags(tags: Column | str, date_taken: Column | str, tokens: Column | st
 
 
 def is_ascii(tag: Column | str) -> Column:
-    """True when the tag is made only of US-ASCII characters."""
-    return _c(tag).rlike(r"\A[\x00-\x7F]+\z")
+    """True when the tag is non-empty and made only of US-ASCII characters
+    (in UTF-8 exactly those take one byte each)."""
+    t = _c(tag)
+    return (F.length(t) > 0) & (F.octet_length(t) == F.length(t))

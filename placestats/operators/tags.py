@@ -76,39 +76,67 @@ def top_tags(histogram: DataFrame, group: str = "locality", k: int = 10,
                       x["tag"].alias("tag"), x["tag_count"].alias("tag_count"))).alias("top_tags")))
 
 
+# A tag is never a single space (tags are split on spaces), so a space can
+# stand for "this photo counts" in the same column as the tags.
+_COUNT_MARKER = " "
+
+
 def locality_counts_and_tags(photos: DataFrame, dim: DataFrame, group: str = "locality",
                              limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Photo counts and tag histograms of report A in one scan and one shuffle.
 
-    Each placed photo contributes a null-tag marker when it counts, and one
-    row per rankable tag occurrence.  After a single (group, tag) aggregation
-    the null-tag rows hold ``photo_count`` and the others the histogram.
-    Returns (group, tag, n).
+    Each placed photo contributes a marker row when it counts, and one row
+    per rankable tag occurrence; the rows are filtered after the explode by
+    plain (code-generated) predicates.  After a single (group, tag)
+    aggregation the null-tag rows hold ``photo_count`` and the others the
+    histogram.  Returns (group, tag, n).
     """
     j = join_dimension(photos.select("tags", "date_taken", "place_id"),
                        dim.select("place_id", group, "tokens"), "place_id", limit=limit)
-    clean = _clean(F.col("tags"), F.col("date_taken"), F.col("tokens"))
-    countable = (F.coalesce(F.col("tags"), F.lit("")) == "") | (F.size(clean) > 0)
-    item_type = "array<struct<tag:string>>"
-    marker = F.when(countable, F.array(F.struct(F.lit(None).cast("string").alias("tag")))) \
-              .otherwise(F.array().cast(item_type))
-    ranked = F.transform(F.filter(clean, lambda t: is_ascii(t)), lambda t: F.struct(t.alias("tag")))
-    items = F.concat(marker, ranked)
+    tags = tag_list("tags")
+    year = year_of("date_taken")
+    countable = (F.coalesce(F.col("tags"), F.lit("")) == "") | \
+        F.exists(tags, lambda t: keep_tag(t, year, F.col("tokens")))
+    items = F.when(countable, F.concat(F.array(F.lit(_COUNT_MARKER)), tags)).otherwise(tags)
     # explode_outer keeps Catalyst from copying the tag lambdas into an
-    # inferred size filter; the null item it adds for an empty list is dropped.
-    return (j.select(group, F.explode_outer(items).alias("_item"))
-             .where(F.col("_item").isNotNull())
-             .select(group, F.col("_item.tag").alias("tag"))
-             .groupBy(group, "tag").agg(F.count(F.lit(1)).alias("n")))
+    # inferred size filter; the null row it adds for an empty list is dropped.
+    rows = j.select(group, year.alias("_year"), "tokens", F.explode_outer(items).alias("tag"))
+    tag = F.col("tag")
+    kept = rows.where((tag == _COUNT_MARKER) | (keep_tag(tag, F.col("_year"), F.col("tokens")) & is_ascii(tag)))
+    return (kept.select(group, F.when(tag != _COUNT_MARKER, tag).alias("tag"))
+                .groupBy(group, "tag").agg(F.count(F.lit(1)).alias("n")))
 
 
 def split_counts_and_tags(agg: DataFrame, group: str = "locality") -> tuple[DataFrame, DataFrame]:
-    """(counts, histogram) from :func:`locality_counts_and_tags`."""
+    """(counts, histogram) from :func:`locality_counts_and_tags`; use one of
+    them per plan (see :func:`counts_with_top_tags` for both at once)."""
     counts = agg.where(F.col("tag").isNull()).select(group, F.col("n").alias("photo_count"))
     hist = agg.where(F.col("tag").isNotNull()).select(group, "tag", F.col("n").alias("tag_count"))
     return counts, hist
 
 
+def counts_with_top_tags(agg: DataFrame, group: str = "locality", k: int = 10) -> DataFrame:
+    """(group, photo_count, top_tags) from :func:`locality_counts_and_tags` in
+    one pass: a ranking window per group puts the photo-count row (null tag)
+    first and the ``k`` most frequent tags after it, ties by tag.
+
+    Taking both from the same window keeps the plan a single branch (two
+    filters on the grouping key would be pushed below the aggregation and
+    compute it twice).  Groups without a rankable tag drop out.
+    """
+    w = Window.partitionBy(group).orderBy(F.col("tag").isNull().desc(), F.col("n").desc(), F.col("tag").asc())
+    ranked = agg.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k + 1)
+    entry = F.when(F.col("tag").isNotNull(),
+                   F.struct(F.col("_rn"), F.col("tag"), F.col("n").cast("bigint").alias("tag_count")))
+    rows = ranked.groupBy(group).agg(
+        F.max(F.when(F.col("tag").isNull(), F.col("n"))).cast("bigint").alias("photo_count"),
+        F.array_sort(F.collect_list(entry)).alias("_top"))
+    return (rows.where(F.col("photo_count").isNotNull() & (F.size("_top") > 0))
+                .select(group, "photo_count",
+                        F.slice(F.transform("_top", lambda x: F.struct(
+                            x["tag"].alias("tag"), x["tag_count"].alias("tag_count"))), 1, k).alias("top_tags")))
+
+
 def merge_tag_histograms(entries: DataFrame) -> DataFrame:
     """Sum saved histogram entries per (locality, tag): merging the shards of
     a histogram equals histogramming the whole."""
