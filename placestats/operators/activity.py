@@ -18,6 +18,7 @@ from placestats.operators.joins import DEFAULT_BROADCAST_LIMIT, join_dimension
 from placestats.operators.places import place_dimension
 from placestats.operators.ranking import global_rank
 from placestats.operators.tags import top_tags
+from placestats.session import checkpoint_dir
 
 
 def _owner():
@@ -45,10 +46,12 @@ def country_photo_counts(photos: DataFrame, places: DataFrame) -> DataFrame:
 
 def rankable_tags(j: DataFrame, group: str) -> DataFrame:
     """(group, tag) per rankable tag occurrence of joined photos (needs tags,
-    date_taken, tokens)."""
-    year = year_of("date_taken")
-    clean = F.filter(tag_list("tags"), lambda t: keep_tag(t, year, F.col("tokens")) & is_ascii(t))
-    return j.select(group, F.explode_outer(clean).alias("tag")).where(F.col("tag").isNotNull())
+    date_taken, tokens).  The tags are exploded first and filtered as rows,
+    so the filters are plain generated code rather than array lambdas."""
+    rows = j.select(group, year_of("date_taken").alias("_year"), "tokens",
+                    F.explode_outer(tag_list("tags")).alias("tag"))
+    tag = F.col("tag")
+    return rows.where(keep_tag(tag, F.col("_year"), F.col("tokens")) & is_ascii(tag)).select(group, "tag")
 
 
 def country_top_tags(photos: DataFrame, places: DataFrame, k: int = 10) -> DataFrame:
@@ -236,14 +239,17 @@ def distinctive_locality_tags(photos: DataFrame, places: DataFrame, k: int = 10)
     tf is the tag's share of the locality's rankable tag uses; idf is
     ln(N / df) with N the localities having a tag and df those using it.
     """
+    checkpoint_dir(photos.sparkSession)
     j = placed_photos(photos, places, ["tags", "date_taken"], ["locality", "tokens"])
-    hist = rankable_tags(j, "locality").groupBy("locality", "tag").agg(F.count(F.lit(1)).alias("tag_count"))
-    n_localities = hist.select("locality").distinct().agg(F.count(F.lit(1))).scalar()
-    df_tag = hist.groupBy("tag").agg(F.count(F.lit(1)).alias("_df"))
-    totals = hist.groupBy("locality").agg(F.sum("tag_count").alias("_total"))
-    scored = (hist.join(df_tag, "tag").join(totals, "locality")
+    # The histogram is used for N, df and the totals: computed once and saved
+    # (it is far smaller than the photos), so the photos are scanned once.
+    hist = (rankable_tags(j, "locality").groupBy("locality", "tag")
+            .agg(F.count(F.lit(1)).alias("tag_count")).checkpoint())
+    n_localities = hist.select("locality").distinct().count()
+    scored = (hist.withColumn("_df", F.count(F.lit(1)).over(Window.partitionBy("tag")))
+                  .withColumn("_total", F.sum("tag_count").over(Window.partitionBy("locality")))
                   .withColumn("score", F.col("tag_count") / F.col("_total")
-                              * F.ln(n_localities / F.col("_df"))))
+                              * F.ln(F.lit(float(n_localities)) / F.col("_df"))))
     w = Window.partitionBy("locality").orderBy(F.col("score").desc(), F.col("tag"))
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
                   .select("locality", F.col("rank").cast("int").alias("rank"), "tag", "tag_count", "score"))

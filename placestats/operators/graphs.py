@@ -81,28 +81,20 @@ def tag_sets(photos: DataFrame) -> DataFrame:
     return photos.select(F.array_sort(F.array_distinct(tag_list("tags"))).alias("tag_set"))
 
 
-def tag_pair_counts(photos: DataFrame, min_photos: int) -> DataFrame:
+def tag_pair_counts(photos: DataFrame, min_photos: int, block: int = 256) -> DataFrame:
     """(tag_a, tag_b, photo_count) for tag pairs used together on at least
     ``min_photos`` photo rows, tag_a < tag_b.
 
-    A pair can only reach ``min_photos`` if each of its tags does, so tags
-    used on fewer rows are removed first (an exact pruning); each row then
-    emits the pairs of its remaining tags, which are counted with map-side
-    combining.  The pairs of one row are bounded by that row's own tag list.
+    Rows with the same tag set are counted together first (a hot set is
+    combined map-side), then each distinct set emits its pairs weighted by
+    its number of rows; long sets are split into blocks of pairs spread over
+    the cluster (:func:`_block_pairs`).
     """
-    sets = tag_sets(photos).withColumn("_row", F.monotonically_increasing_id())
-    occ = sets.select("_row", F.explode("tag_set").alias("tag"))
-    frequent = (occ.groupBy("tag").agg(F.count(F.lit(1)).alias("_rows"))
-                   .where(F.col("_rows") >= min_photos).select("tag"))
-    kept = (join_dimension(occ, frequent, "tag", "left_semi")
-            .groupBy("_row").agg(F.array_sort(F.collect_list("tag")).alias("t"))
-            .where(F.size("t") >= 2))
-    pairs = kept.select(F.explode(F.flatten(F.transform(
-        F.col("t"), lambda x, i: F.transform(F.slice(F.col("t"), i + 2, F.size(F.col("t"))),
-                                             lambda y: F.struct(x.alias("tag_a"), y.alias("tag_b"))))))
-        .alias("p"))
-    return (pairs.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
-                 .agg(F.count(F.lit(1)).alias("photo_count"))
+    sets = (tag_sets(photos).where(F.size("tag_set") >= 2)
+            .groupBy("tag_set").agg(F.count(F.lit(1)).alias("copies")))
+    pairs = _block_pairs(sets, "tag_set", "tag_set", block, carry=("copies",))
+    return (pairs.groupBy(F.col("a").alias("tag_a"), F.col("b").alias("tag_b"))
+                 .agg(F.sum("copies").cast("bigint").alias("photo_count"))
                  .where(F.col("photo_count") >= min_photos))
 
 
@@ -150,8 +142,9 @@ def tag_graph_components(photos: DataFrame, min_photos: int = 20) -> DataFrame:
 
 # Locality graph ----------------------------------------------------------------
 
-def _block_pairs(lists: DataFrame, key: str, items: str, block: int) -> DataFrame:
-    """(a, b) for every pair a < b of each sorted, distinct ``items`` list.
+def _block_pairs(lists: DataFrame, key: str, items: str, block: int,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """(a, b, *carry) for every pair a < b of each sorted, distinct ``items`` list.
 
     A long list is cut into blocks of ``block`` items and every pair of
     blocks becomes its own row, spread over the cluster before the pairs are
@@ -162,17 +155,17 @@ def _block_pairs(lists: DataFrame, key: str, items: str, block: int) -> DataFram
     ids = F.sequence(F.lit(0), n_blocks - 1)
     block_pairs = F.flatten(F.transform(ids, lambda i: F.transform(
         F.filter(ids, lambda j: j >= i), lambda j: F.struct(i.alias("i"), j.alias("j")))))
-    rows = (lists.select(key, items, F.explode(block_pairs).alias("bp"))
+    rows = (lists.select(*dict.fromkeys([key, items]), *carry, F.explode(block_pairs).alias("bp"))
                  .repartition(key, "bp")
-                 .select(F.slice(items, F.col("bp.i") * block + 1, block).alias("x"),
+                 .select(*carry, F.slice(items, F.col("bp.i") * block + 1, block).alias("x"),
                          F.slice(items, F.col("bp.j") * block + 1, block).alias("y"),
                          (F.col("bp.i") == F.col("bp.j")).alias("same")))
     within = F.flatten(F.transform(F.col("x"), lambda a, k: F.transform(
         F.slice(F.col("x"), k + 2, F.size(F.col("x"))), lambda b: F.struct(a.alias("a"), b.alias("b")))))
     across = F.flatten(F.transform(F.col("x"), lambda a: F.transform(
         F.col("y"), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    pairs = rows.select(F.explode(F.when(F.col("same"), within).otherwise(across)).alias("p"))
-    return pairs.select(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
+    pairs = rows.select(*carry, F.explode(F.when(F.col("same"), within).otherwise(across)).alias("p"))
+    return pairs.select(F.col("p.a").alias("a"), F.col("p.b").alias("b"), *carry)
 
 
 def shared_visitor_edges(visits: DataFrame, min_shared: int = 3, block: int = 256) -> DataFrame:
