@@ -48,7 +48,9 @@ def dense_cells(cells: DataFrame, min_photos: int) -> DataFrame:
     """Per dense cell: photos and the coordinate sums and bounds of its photos."""
     return (cells.groupBy("cell", "cell_lat", "cell_lon")
                  .agg(F.count(F.lit(1)).alias("photo_count"),
-                      F.sum("latitude").alias("lat_sum"), F.sum("longitude").alias("lon_sum"),
+                      F.sum("latitude").alias("lat_sum"),
+                      F.sum(F.sin(F.radians("longitude"))).alias("lon_sin"),
+                      F.sum(F.cos(F.radians("longitude"))).alias("lon_cos"),
                       F.min("latitude").alias("min_latitude"), F.max("latitude").alias("max_latitude"),
                       F.min("longitude").alias("min_longitude"), F.max("longitude").alias("max_longitude"))
                  .where(F.col("photo_count") >= min_photos))
@@ -71,7 +73,8 @@ def cell_links(dense: DataFrame, cell_degrees: float = 0.01) -> DataFrame:
 def photo_hotspot_clusters(photos: DataFrame, places: DataFrame, cell_degrees: float = 0.01,
                            min_photos: int = 20, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """One row per hotspot: its id (least cell id), cells, photos, distinct
-    photographers, photo-weighted centre and bounding box."""
+    photographers, photo-weighted centre and bounding box (for a hotspot
+    across the date line the longitude bounds are -180 and 180)."""
     cells = photo_cells(photos, places, cell_degrees, limit)
     dense = dense_cells(cells, min_photos).checkpoint()
     linked = connected_components(cell_links(dense, cell_degrees))
@@ -82,7 +85,8 @@ def photo_hotspot_clusters(photos: DataFrame, places: DataFrame, cell_degrees: f
     shape = per_cell.groupBy("hotspot_id").agg(
         F.count(F.lit(1)).alias("cell_count"), F.sum("photo_count").alias("photo_count"),
         (F.sum("lat_sum") / F.sum("photo_count")).alias("center_latitude"),
-        (F.sum("lon_sum") / F.sum("photo_count")).alias("center_longitude"),
+        # A circular mean, so a hotspot across the date line is centred on it.
+        F.degrees(F.atan2(F.sum("lon_sin"), F.sum("lon_cos"))).alias("center_longitude"),
         F.min("min_latitude").alias("min_latitude"), F.max("max_latitude").alias("max_latitude"),
         F.min("min_longitude").alias("min_longitude"), F.max("max_longitude").alias("max_longitude"))
     owners = (join_dimension(cells.where(F.col("owner") != "").select("cell", "owner"), component, "cell",

@@ -33,9 +33,11 @@ def test_touching_dense_cells_form_one_hotspot(spark):
     for place, n in (("a", 3), ("b", 2), ("c", 2), ("d", 1), ("e", 2), ("f", 2), ("z", 5)):
         rows += [_photo(f"{place}{i}", f"u{i % 2}", "", place) for i in range(n)]
     photos = spark.createDataFrame(rows, PHOTOS)
-    got = sorted((r.cell_count, r.photo_count, r.user_count)
-                 for r in hs.photo_hotspot_clusters(photos, places, 0.01, min_photos=2).collect())
+    hotspots = hs.photo_hotspot_clusters(photos, places, 0.01, min_photos=2).collect()
+    got = sorted((r.cell_count, r.photo_count, r.user_count) for r in hotspots)
     assert got == [(1, 2, 2), (2, 4, 2), (2, 5, 2)]
+    across = [r for r in hotspots if r.photo_count == 4][0]
+    assert abs(abs(across.center_longitude) - 180.0) < 1e-6
 
 
 def _brute_force_votes(train, min_photos=2):
