@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from placestats.functions.tags import tag_list
 from placestats.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast, join_dimension
 from placestats.operators.places import place_dimension
+from placestats.session import checkpoint_dir
 
 FOLDS = 5
 
@@ -76,14 +77,17 @@ def train_tag_model(examples: DataFrame, min_photos: int = 2) -> tuple[DataFrame
     Returns the model, (tag, locality_url, weight) with one row per voting
     tag, and the most common locality (the answer when no tag votes).
     """
-    n = examples.count()
+    checkpoint_dir(examples.sparkSession)
+    # Photos per locality (small) give both N and the most common locality.
+    per_locality = examples.groupBy("locality_url").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    summary = per_locality.agg(
+        F.sum("c").alias("n"),
+        F.min(F.struct((-F.col("c")).alias("nc"), F.col("locality_url"))).alias("b")).collect()[0]
     counts = (examples.select("locality_url", F.explode("tag_set").alias("tag"))
                       .groupBy("tag", "locality_url").agg(F.count(F.lit(1)).alias("c")))
-    model = _votes(counts, F.lit(float(n)), [], min_photos)
-    top = (examples.groupBy("locality_url").agg(F.count(F.lit(1)).alias("c"))
-                   .agg(F.min(F.struct((-F.col("c")).alias("nc"), F.col("locality_url"))).alias("b"))
-                   .collect()[0]["b"])
-    return model, (top["locality_url"] if top else None)
+    # Saved once: the broadcast size check and the scoring both read it.
+    model = _votes(counts, F.lit(float(summary["n"] or 0)), [], min_photos).checkpoint()
+    return model, (summary["b"]["locality_url"] if summary["b"] else None)
 
 
 def predict(rows: DataFrame, keys: list[str], model: DataFrame, fallback: Column,
@@ -120,8 +124,11 @@ def cross_validated_predictions(examples: DataFrame, folds: int = FOLDS, min_pho
     are taken once; each fold's model uses the totals minus its own fold, so
     all folds are trained in the same aggregation pass.
     """
+    checkpoint_dir(examples.sparkSession)
     ex = examples.withColumn("fold", _fold(F.col("photo_id"), folds))
-    fold_sizes = {r["fold"]: r["n"] for r in ex.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Photos per (locality, fold), saved (small): fold sizes and priors.
+    loc_counts = ex.groupBy("locality_url", "fold").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    fold_sizes = {r["fold"]: r["n"] for r in loc_counts.groupBy("fold").agg(F.sum("c").alias("n")).collect()}
     total = sum(fold_sizes.values())
     train_n = {f: float(total - fold_sizes.get(f, 0)) for f in range(folds)}
     all_folds = F.sequence(F.lit(0), F.lit(folds - 1))
@@ -140,8 +147,7 @@ def cross_validated_predictions(examples: DataFrame, folds: int = FOLDS, min_pho
     pair_counts = (ex.select("fold", "locality_url", F.explode("tag_set").alias("tag"))
                      .groupBy("tag", "locality_url", "fold").agg(F.count(F.lit(1)).alias("c")))
     model = _votes(held_out(pair_counts, ["tag", "locality_url"]),
-                   F.element_at(_scalar_map(train_n), F.col("fold")), ["fold"], min_photos)
-    loc_counts = ex.groupBy("locality_url", "fold").agg(F.count(F.lit(1)).alias("c"))
+                   F.element_at(_scalar_map(train_n), F.col("fold")), ["fold"], min_photos).checkpoint()
     priors = (held_out(loc_counts, ["locality_url"])
               .groupBy("fold").agg(F.min(F.struct((-F.col("c")).alias("nc"), F.col("locality_url"))).alias("b"))
               .collect())
