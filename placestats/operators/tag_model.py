@@ -163,7 +163,8 @@ def cross_validated_predictions(examples: DataFrame, folds: int = FOLDS, min_pho
 def tag_locality_classifier(photos: DataFrame, places: DataFrame, folds: int = FOLDS,
                             min_photos: int = 2) -> DataFrame:
     """Out-of-fold predictions for every placed photo (accuracy is the mean
-    of ``correct``)."""
+    of ``correct``).  Repeated rows train with their copies and are reported
+    once per distinct (photo_id, tags, locality_url)."""
     return cross_validated_predictions(labelled_photos(photos, places), folds, min_photos)
 
 
