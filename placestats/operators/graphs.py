@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from placestats.functions.tags import tag_list
 from placestats.operators.joins import DEFAULT_BROADCAST_LIMIT, join_dimension, fits_broadcast
 from placestats.operators.places import latest_version
-from placestats.session import scratch_path
+from placestats.session import remove_scratch, scratch_path
 
 
 # URL hierarchy ----------------------------------------------------------------
@@ -126,6 +126,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         (updated.observe(seen, F.count(F.when(F.col("_changed"), 1)).alias("changed"))
                 .drop("_changed").write.parquet(path))
         labels = spark.read.parquet(path)
+        if round_no > 0:
+            remove_scratch(spark, f"{run}/round={round_no - 1}")
         if seen.get["changed"] == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
@@ -236,6 +238,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, iteratio
                              (F.lit((1 - damping) / n) + damping * (F.col("_in") + F.lit(dangling / n)))
                              .alias("rank_score"))
         ranks, dangling = _write_round(step, f"{run}/round={round_no}")
+        # The new round was read back; nothing reads the one before it.
+        remove_scratch(spark, f"{run}/round={round_no - 1}")
     return ranks.select("node", "rank_score")
 
 
