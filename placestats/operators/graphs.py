@@ -98,39 +98,50 @@ def tag_pair_counts(photos: DataFrame, min_photos: int, block: int = 256) -> Dat
                  .where(F.col("photo_count") >= min_photos))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def _smallest_neighbour(links: DataFrame) -> DataFrame:
+    """(a, b, least) with the least of a and its b's on every row (a, b)."""
+    least = links.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+    return links.join(least, "a")
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) where component is the least node of its connected
-    component, by min-label propagation over an undirected edge list.
+    component, over an undirected edge list; edges with a null end are left out.
 
-    Each round every node takes the least label among itself and its
-    neighbours; rounds stop when no label changes.  Each round's labels are
-    written to the shared checkpoint folder.
+    Each round rewires the links in two steps: every node hands its larger
+    neighbours, then its smaller ones, to the least node it knows.  The links
+    end up as one star per component, after a number of rounds that grows with
+    the logarithm of the longest path.  Rounds stop only when no link changes;
+    each is written to the shared checkpoint folder.
     """
     spark = edges.sparkSession
     run = scratch_path(spark, "components")
-    und = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-                .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-                .distinct().checkpoint())
-    labels = und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for round_no in range(max_rounds):
-        offers = (und.join(labels.withColumnRenamed("node", "b"), "b")
-                     .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("_offer")))
-        updated = labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-            (F.coalesce("_offer", "label") < F.col("label")).alias("_changed"))
-        # One job per round: the new labels are written (cutting the lineage)
-        # and the number of changed labels is observed during the write.
-        seen = Observation("changed")
-        path = f"{run}/round={round_no}"
-        (updated.observe(seen, F.count(F.when(F.col("_changed"), 1)).alias("changed"))
-                .drop("_changed").write.parquet(path))
-        labels = spark.read.parquet(path)
+    known = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna()
+    links, before, round_no = known, None, 0
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        down = _smallest_neighbour(both if round_no else both.distinct()).where("b > a").select(
+            F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        stars = _smallest_neighbour(down)
+        rewired = (stars.select(F.col("b").alias("a"), F.col("least").alias("b"))
+                        .unionByName(stars.select("a", F.col("least").alias("b")))
+                        .where("a > b").distinct())
+        # One job per round: the links are written (cutting the lineage) and
+        # summed up during the write, to see whether any has changed.
+        seen, path = Observation("links"), f"{run}/round={round_no}"
+        rewired.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("sum")
+                        ).write.parquet(path)
+        links, after = spark.read.schema(rewired.schema).parquet(path), (seen.get["n"], seen.get["sum"])
         if round_no > 0:
             remove_scratch(spark, f"{run}/round={round_no - 1}")
-        if seen.get["changed"] == 0:
+        if after == before or not after[0]:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        before, round_no = after, round_no + 1
+    alone = known.where("a = b").select(F.col("a").alias("node")).distinct().join(
+        links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))), "node", "left_anti")
+    roots = links.select(F.col("b").alias("node")).distinct().unionByName(alone)
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component")))
 
 
 def tag_graph_components(photos: DataFrame, min_photos: int = 20) -> DataFrame:

@@ -60,6 +60,15 @@ def test_components_equal_union_find(spark):
     assert got == {x: find(x) for x in parent}
 
 
+def test_components_follow_a_long_chain(spark):
+    order = np.random.default_rng(2).permutation(300).tolist()
+    chain = [(a, b) for a, b in zip(order, order[1:])] + [(400, 400), (5, 5), (None, 7), (500, None)]
+    df = spark.createDataFrame(chain, "src long, dst long")
+    got = {r.node: r.component for r in gr.connected_components(df).collect()}
+    assert got == {**{x: 0 for x in range(300)}, 400: 400}
+    assert gr.connected_components(df.limit(0)).count() == 0
+
+
 def test_pagerank_equals_power_iteration(spark):
     nodes = ["a", "b", "c", "d", "e"]
     edges = [("a", "b", 3.0), ("b", "a", 3.0), ("b", "c", 5.0), ("c", "b", 5.0), ("a", "c", 4.0), ("c", "a", 4.0)]
