@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placestats.llm.near_copies import near_copies
 from placestats.llm.repeats import remove_repeats
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -20,3 +21,10 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     left = remove_repeats(read(spark, folder, "documents"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its SimHash fingerprint over three-word shingles and the
+    least document reachable over links of at most three differing bits."""
+    marked = near_copies(read(spark, folder, "documents"), shingle=3, max_distance=3)
+    return marked.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
