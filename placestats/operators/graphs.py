@@ -116,7 +116,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     spark = edges.sparkSession
     run = scratch_path(spark, "components")
-    known = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna()
+    known = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna().checkpoint()
     links, before, round_no = known, None, 0
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
