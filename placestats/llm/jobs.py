@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placestats.llm import toxicity
+from placestats.llm.counts import count_tokens
+from placestats.llm.id_files import read_ids, write_ids
 from placestats.llm.near_copies import near_copies
 from placestats.llm.repeats import remove_repeats
+from placestats.llm.tokens import encode_pieces
+from placestats.operators.joins import join_dimension
+from placestats.session import scratch_path
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -28,3 +36,53 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     least document reachable over links of at most three differing bits."""
     marked = near_copies(read(spark, folder, "documents"), shingle=3, max_distance=3)
     return marked.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def held_out() -> Column:
+    """One document in five, by its id, on which no classifier is trained."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, folder: str) -> toxicity.Model:
+    labels = read(docs.sparkSession, folder, "labels").where(~held_out()).select("doc_id", "toxic")
+    return toxicity.train(join_dimension(docs.select("doc_id", "text"), labels, "doc_id"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability that it is toxic, learnt from labels of
+    documents that are not held out, and its toxic passages."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(docs, folder))
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer's file in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its size, its tokens and whether they exceed a window of 1024."""
+    docs = read(spark, folder, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to files in the shared folder and read
+    them back: per document, where its ids start, how many, and a checksum."""
+    out = scratch_path(spark, "token-ids")
+    write_ids(read(spark, folder, "documents"), out, tokenizer_file("byte_bpe_50k.json"))
+    return read_ids(spark, out).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, digests of its SentencePiece ids and of their decoded text."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    done = encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
+    return done.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
