@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placestats.llm import toxicity
+from placestats.llm import quality, toxicity
+from placestats.llm.contamination import find_benchmarks
 from placestats.llm.counts import count_tokens
 from placestats.llm.id_files import read_ids, write_ids
-from placestats.llm.near_copies import near_copies
+from placestats.llm.licences import find_licences
+from placestats.llm.near_copies import drop_near_copies, near_copies
 from placestats.llm.repeats import remove_repeats
 from placestats.llm.tokens import encode_pieces
 from placestats.operators.joins import join_dimension
@@ -86,3 +88,38 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     done = encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
     return done.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_model(docs: DataFrame, folder: str) -> quality.Trees:
+    """Trees fitted on a bounded sample of labelled documents not held out."""
+    labels = read(docs.sparkSession, folder, "labels").where(~held_out() & F.col("quality").isNotNull())
+    sample = labels.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(quality.SAMPLE)
+    return quality.train(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its statistics and whether it is kept: not too short or
+    repetitive, and good in the judgement of the trees."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    rated = quality.rate(docs, quality_model(docs, folder))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return rated.select("doc_id", *quality.COUNTS[:5], failed.alias("base_failed"),
+                        (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document contains, with its edits."""
+    return find_benchmarks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licences that its text states."""
+    return find_licences(read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` brought in line with a changed text, if there."""
+    if "n_chars" not in docs.columns:
+        return docs
+    kind = docs.schema["n_chars"].dataType
+    return docs.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(kind))

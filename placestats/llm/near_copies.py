@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placestats.llm.words import slices, split_words
+from placestats.llm.words import joined_words, slices, split_words
 from placestats.operators.graphs import connected_components
 
 SEED = 42
@@ -30,22 +30,12 @@ PART = 20_000
 _SLICE_BYTES = 1 << 20
 
 
-def _lower(words: pa.Array) -> np.ndarray:
-    """The words' bytes with A-Z in lower case and a space after each word."""
-    offsets, data = (np.frombuffer(b or b"", kind) for b, kind in zip(words.buffers()[1:], (np.int64, np.uint8)))
-    ends = offsets[1: len(words) + 1]
-    spaced = np.full(len(data) + len(words), 0x20, np.uint8)
-    spaced[np.arange(len(data)) + np.repeat(np.arange(len(words)), np.diff(offsets))] = data
-    spaced[(spaced >= 0x41) & (spaced <= 0x5A)] += 0x20
-    return spaced
-
-
 def _fingerprints(shingle: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
             words = split_words(batch.column("text"))
-            joined = _lower(words.words).tobytes()
-            offsets = np.frombuffer(words.words.buffers()[1], np.int64) + np.arange(len(words.words) + 1)
+            joined, offsets = joined_words(words.words)
+            joined = joined.tobytes()
             ones = np.zeros((batch.num_rows, 64), np.int64)
             count = np.maximum(np.diff(words.bounds) - shingle + 1, np.minimum(np.diff(words.bounds), 1))
             for i in np.flatnonzero(count):
@@ -181,3 +171,21 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle
     ids = (values.join(groups.join(least, "component"), "fingerprint", "left")
            .select("fingerprint", F.coalesce("least", "first").alias("component_id")))
     return marked.join(ids, "fingerprint").select(F.col("id").alias(id), "fingerprint", "component_id")
+
+
+def drop_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3,
+                     max_distance: int = 3) -> DataFrame:
+    """The rows of ``docs`` with one text of each group of near copies, that of
+    the least id.
+
+    Of rows that repeat that id one is kept; rows without an id all stay.
+    """
+    marked = near_copies(docs, id, text, shingle, max_distance)
+    chosen = (marked.where(F.col(id) == F.col("component_id")).groupBy(F.col(id).alias("_chosen"))
+              .agg((F.count(F.lit(1)) > 1).alias("_repeated")).checkpoint())
+    repeated = chosen.agg(F.max("_repeated")).first()[0]
+    kept = docs.join(chosen, docs[id] == chosen["_chosen"], "left").where(F.col("_chosen").isNotNull() | docs[id].isNull())
+    if repeated:
+        several = F.coalesce("_repeated", F.lit(False))
+        kept = kept.where(~several).unionByName(kept.where(several).dropDuplicates([id]))
+    return kept.drop("_chosen", "_repeated")

@@ -73,6 +73,21 @@ def split_words(texts: pa.Array) -> Words:
     return Words(words, bounds, begins)
 
 
+def joined_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words' bytes with A-Z in lower case and a space after each word, and
+    where each word starts (with the total length at the end)."""
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[: len(words) + 1]
+    data = np.frombuffer(data or b"", np.uint8)
+    starts = offsets + np.arange(len(words) + 1)
+    spaced = np.full(starts[-1], 0x20, np.uint8)
+    is_word = np.ones(len(spaced), bool)
+    is_word[starts[1:] - 1] = False
+    spaced[is_word] = data
+    spaced[(spaced >= 0x41) & (spaced <= 0x5A)] += 0x20
+    return spaced, starts
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash per word; each distinct word is hashed once."""
     coded = words.dictionary_encode()
