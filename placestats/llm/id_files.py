@@ -24,6 +24,8 @@ from placestats.llm.tokens import encode_bytes
 from placestats.llm.words import slices
 
 BLOCK = 1 << 16
+# Text bytes whose ids make up a chunk.
+CHUNK_BYTES = 8 << 20
 
 
 def to_planes(ids: np.ndarray, bits: bool = False) -> list[bytes]:
@@ -45,7 +47,7 @@ def from_planes(planes: list[bytes], count: int) -> np.ndarray:
 def _write(path: str, end: int, bits: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", CHUNK_BYTES):
             ids, at = encode_bytes(batch.column("text"), path)
             ids = np.insert(ids, at[1:], end)
             sizes = np.diff(at) + 1

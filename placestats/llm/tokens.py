@@ -10,6 +10,7 @@ batches.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -20,14 +21,23 @@ from pyspark.sql import functions as F
 
 from placestats.llm.words import BLANK, slices, text_bytes
 
-# Chunks a worker remembers; beyond this many it starts afresh.
-TABLE_SIZE = 200_000
+# Chunks a worker remembers; once there are so many new ones, those not used
+# since the last time are forgotten.
+TABLE_SIZE = 300_000
 BEGIN, END = 1, 2
 
 
-def chunk_starts(data: np.ndarray, begins: np.ndarray, white: np.ndarray = BLANK) -> np.ndarray:
+LETTER, STOP = np.zeros(256, bool), np.zeros(256, bool)
+LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+STOP[[*b",.!?;:"]] = True
+
+
+def chunk_starts(data: np.ndarray, begins: np.ndarray, white: np.ndarray = BLANK, stops: bool = False) -> np.ndarray:
     """Where chunks start: at each text and at white space after a visible character.
 
+    With ``stops`` also at punctuation after a letter, for tokenizers that keep
+    letters apart from it.
+
     After bytes that may end a white space character beyond ASCII there is no
     cut, as its run could go on."""
     cut = np.zeros(len(data), bool)
@@ -37,6 +47,8 @@ def chunk_starts(data: np.ndarray, begins: np.ndarray, white: np.ndarray = BLANK
     cut[wide[((before == 0xC2) & (data[wide - 1] <= 0xA0)) | ((lead >= 0xE1) & (lead <= 0xE3))]] = False
     if len(data) > 2 and cut[2] and data[0] == 0xC2:
         cut[2] = False
+    if stops:
+        cut[1:] |= LETTER[data[:-1]] & STOP[data[1:]]
     cut[begins[:-1][np.diff(begins) > 0]] = True
     return np.flatnonzero(cut)
 
@@ -47,11 +59,14 @@ class ChunkTable:
     def __init__(self, encode: Callable[[list[bytes]], list[tuple[bytes, ...]]]):
         self.encode = encode
         self.known: dict[bytes, tuple[bytes, ...]] = {}
+        self.older: dict[bytes, tuple[bytes, ...]] = {}
 
     def look_up(self, chunks: list[bytes]) -> list[tuple[bytes, ...]]:
         if len(self.known) > TABLE_SIZE:
-            self.known = {}
-        new = [c for c in chunks if c not in self.known]
+            self.known, self.older = {}, self.known
+        missing = [c for c in chunks if c not in self.known]
+        self.known.update((c, self.older[c]) for c in missing if c in self.older)
+        new = [c for c in missing if c not in self.older]
         self.known.update(zip(new, self.encode(new)))
         return [self.known[c] for c in chunks]
 
@@ -82,14 +97,14 @@ def byte_tokenizer(path: str):
 @lru_cache(maxsize=2)
 def byte_table(path: str) -> ChunkTable:
     tokenizer = byte_tokenizer(path)
-    return ChunkTable(lambda chunks: [(np.array(e.ids, np.uint32).tobytes(),) for e in tokenizer.encode_batch_fast(
+    return ChunkTable(lambda chunks: [(array("I", e.ids).tobytes(),) for e in tokenizer.encode_batch_fast(
         [c.decode() for c in chunks], add_special_tokens=False)])
 
 
 def encode_bytes(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and where each text's ids start."""
     data, begins = text_bytes(texts)
-    starts = chunk_starts(data, begins)
+    starts = chunk_starts(data, begins, stops=True)
     codes, chunks = _distinct(data, starts)
     ids, offsets = _spell_out([v for v, in byte_table(path).look_up(chunks)], codes)
     return ids.view(np.uint32), offsets[np.searchsorted(starts, begins)] // 4
@@ -108,7 +123,7 @@ def piece_table(path: str) -> ChunkTable:
         texts = [c.decode() for c in chunks]
         # A chunk that is only the space in front of it is that space's piece.
         ids = [i if t else [space] for t, i in zip(texts, model.encode(texts, num_threads=1))]
-        return [(np.array(i, np.uint32).tobytes(), b" " + t.encode()) for i, t in zip(ids, model.decode(ids))]
+        return [(array("I", i).tobytes(), b" " + t.encode()) for i, t in zip(ids, model.decode(ids))]
 
     return ChunkTable(encode)
 
