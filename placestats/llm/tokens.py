@@ -56,13 +56,13 @@ def chunk_starts(data: np.ndarray, begins: np.ndarray, white: np.ndarray = BLANK
 class ChunkTable:
     """Remembers what ``encode`` makes of each distinct chunk."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[tuple[bytes, ...]]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[bytes]], list[tuple[bytes, ...]]], size: int = TABLE_SIZE):
+        self.encode, self.size = encode, size
         self.known: dict[bytes, tuple[bytes, ...]] = {}
         self.older: dict[bytes, tuple[bytes, ...]] = {}
 
     def look_up(self, chunks: list[bytes]) -> list[tuple[bytes, ...]]:
-        if len(self.known) > TABLE_SIZE:
+        if len(self.known) > self.size:
             self.known, self.older = {}, self.known
         missing = [c for c in chunks if c not in self.known]
         self.known.update((c, self.older[c]) for c in missing if c in self.older)
@@ -125,7 +125,8 @@ def piece_table(path: str) -> ChunkTable:
         ids = [i if t else [space] for t, i in zip(texts, model.encode(texts, num_threads=1))]
         return [(array("I", i).tobytes(), b" " + t.encode()) for i, t in zip(ids, model.decode(ids))]
 
-    return ChunkTable(encode)
+    # Its entries hold the decoded text too, and are quick to make again.
+    return ChunkTable(encode, TABLE_SIZE // 3)
 
 
 def _pieces(path: str) -> Callable:
