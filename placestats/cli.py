@@ -2,6 +2,7 @@
 
     placestats list
     placestats run popular_localities_report /data/tables /out/report_a
+    placestats reports /in/places /in/photos /out/reports
     placestats run locality_visitors_report /data/tables /out/b --format tsv --master local[8]
 
 A run reads the tables from the given folder and writes the job's result to
@@ -15,7 +16,10 @@ from __future__ import annotations
 import argparse
 
 from placestats.plans.catalog import JOBS
+from placestats.plans.reports import (
+    locality_visitors, popular_localities, report_text, write_locality_visitors, write_popular_localities)
 from placestats.session import build_session
+from placestats.sources.lines import read_photo_text, read_place_text
 from placestats.sources.sinks import write_tsv
 
 
@@ -30,6 +34,12 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--format", choices=["parquet", "tsv"], default="parquet")
     run.add_argument("--master", default=None)
     run.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    both = sub.add_parser("reports", help="write both reports from delivered text files")
+    both.add_argument("places", help="folder of tab-separated place files")
+    both.add_argument("photos", help="folder of tab-separated photo files")
+    both.add_argument("output", help="folder for popular_localities and locality_visitors")
+    both.add_argument("--master", default=None)
+    both.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -39,9 +49,14 @@ def main(argv: list[str] | None = None) -> None:
 
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, conf=conf)
+    if args.command == "reports":
+        places, photos = read_place_text(spark, args.places), read_photo_text(spark, args.photos)
+        write_popular_localities(popular_localities(photos, places), f"{args.output}/popular_localities")
+        write_locality_visitors(locality_visitors(photos, places), f"{args.output}/locality_visitors")
+        return
     result = JOBS[args.job](spark, args.tables)
     if args.format == "tsv":
-        write_tsv(result, args.output)
+        write_tsv(result, args.output, report_text(result))
     else:
         result.write.mode("errorifexists").parquet(args.output)
 

@@ -59,7 +59,8 @@ def place_name_history(places: DataFrame, place_feed: DataFrame) -> DataFrame:
     use (greatest url, name, type) is the latest.  Delivered records follow in
     delivery order.  Consecutive deliveries of the same (name, url, type)
     collapse into one version; ``valid_to`` is the start of the next version
-    and null for the current one.
+    and null for the current one (``is_current``) and for stored versions that
+    another stored version replaced, as the time of that is not known.
     """
     stored = (places.select("place_id", "place_name", "place_url", "place_type_id")
                     .distinct()

@@ -160,8 +160,8 @@ def _block_pairs(lists: DataFrame, key: str, items: str, block: int,
     """(a, b, *carry) for every pair a < b of each sorted, distinct ``items`` list.
 
     A long list is cut into blocks of ``block`` items and every pair of
-    blocks becomes its own row, spread over the cluster before the pairs are
-    formed, so one owner with a very long list is many small tasks instead of
+    blocks becomes its own row, which holds only those two blocks and is sent
+    to a task of its own before the pairs are formed, so one owner with a very long list is many small tasks instead of
     one huge one.
     """
     n_blocks = F.ceil(F.size(items) / F.lit(block)).cast("int")
@@ -169,10 +169,11 @@ def _block_pairs(lists: DataFrame, key: str, items: str, block: int,
     block_pairs = F.flatten(F.transform(ids, lambda i: F.transform(
         F.filter(ids, lambda j: j >= i), lambda j: F.struct(i.alias("i"), j.alias("j")))))
     rows = (lists.select(*dict.fromkeys([key, items]), *carry, F.explode(block_pairs).alias("bp"))
-                 .repartition(key, "bp")
-                 .select(*carry, F.slice(items, F.col("bp.i") * block + 1, block).alias("x"),
+                 .select(*carry, F.xxhash64(key, "bp").alias("spread"),
+                         F.slice(items, F.col("bp.i") * block + 1, block).alias("x"),
                          F.slice(items, F.col("bp.j") * block + 1, block).alias("y"),
-                         (F.col("bp.i") == F.col("bp.j")).alias("same")))
+                         (F.col("bp.i") == F.col("bp.j")).alias("same"))
+                 .repartition("spread"))
     within = F.flatten(F.transform(F.col("x"), lambda a, k: F.transform(
         F.slice(F.col("x"), k + 2, F.size(F.col("x"))), lambda b: F.struct(a.alias("a"), b.alias("b")))))
     across = F.flatten(F.transform(F.col("x"), lambda a: F.transform(
@@ -227,6 +228,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, iteratio
     run = scratch_path(spark, "pagerank")
     nodes = nodes.select(F.col(node).alias("node")).distinct().checkpoint()
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank_score"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_W"))
     links = (edges.join(out_w, "src")
                   .select("src", "dst", (F.col("weight") / F.col("_W")).alias("_share")).checkpoint())

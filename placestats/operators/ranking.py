@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placestats.session import checkpoint_dir
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str | None = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``; with ``rank_col`` their 1-based rank.
@@ -32,12 +34,15 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     is its position inside its partition plus the row count of all earlier
     partitions (a table with one row per partition).
     """
+    checkpoint_dir(df.sparkSession)
     part = "_part"
     sorted_df = (df.repartitionByRange(*order).sortWithinPartitions(*order)
                    .withColumn(part, F.spark_partition_id())
                    # position within the sorted partition, from the row's id
                    .withColumn("_pos", F.monotonically_increasing_id()
                                - F.shiftleft(F.col(part).cast("bigint"), 33) + 1))
+    # Saved once: a second evaluation could place rows of equal order differently.
+    sorted_df = sorted_df.checkpoint()
     sizes = sorted_df.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition, so this window is small.
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(
@@ -46,9 +51,3 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     return (sorted_df.join(F.broadcast(offsets), part)
                      .withColumn(rank_col, (F.col("_pos") + F.col("_offset")).cast("bigint"))
                      .drop(part, "_pos", "_offset"))
-
-
-def sort_by_count(df: DataFrame, count_col: str, key_col: str, descending: bool = True) -> DataFrame:
-    """The whole table by count (descending or ascending), ties by key."""
-    count_order = F.col(count_col).desc() if descending else F.col(count_col).asc()
-    return df.orderBy(count_order, F.col(key_col).asc())

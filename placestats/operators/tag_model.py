@@ -96,6 +96,9 @@ def predict(rows: DataFrame, keys: list[str], model: DataFrame, fallback: Column
     ``keys`` and ``tag_set``).  ``model_keys`` pick the model per row (the
     fold); ``fallback`` answers rows without any voting tag."""
     model_keys = list(model_keys)
+    # Equal rows are scored once and multiplied again at the end.
+    rows = rows.groupBy(*keys, *model_keys, "tag_set").agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    asked, keys = keys, [*keys, "_copies"]
     tagged = rows.select(*keys, *model_keys, F.explode_outer("tag_set").alias("tag"))
     votes = model.select(*model_keys, "tag", F.col("locality_url").alias("_cand"), "weight")
     if fits_broadcast(votes, limit):
@@ -111,7 +114,8 @@ def predict(rows: DataFrame, keys: list[str], model: DataFrame, fallback: Column
     order = F.struct(F.when(F.col("_cand").isNull(), 1).otherwise(0).alias("none"),
                      (-F.col("_score")).alias("neg"), F.col("_cand").alias("cand"), F.col("_n").alias("n"))
     best = per_cand.groupBy(*keys, *model_keys).agg(F.min(order).alias("_b"))
-    return best.select(*keys, *model_keys,
+    best = best.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return best.select(*asked, *model_keys,
                        F.coalesce(F.col("_b.cand"), fallback).alias("predicted_locality"),
                        F.coalesce(F.col("_b.neg") * -1.0, F.lit(0.0)).alias("score"),
                        F.coalesce(F.col("_b.n"), F.lit(0)).cast("bigint").alias("voting_tags"))
@@ -163,8 +167,8 @@ def cross_validated_predictions(examples: DataFrame, folds: int = FOLDS, min_pho
 def tag_locality_classifier(photos: DataFrame, places: DataFrame, folds: int = FOLDS,
                             min_photos: int = 2) -> DataFrame:
     """Out-of-fold predictions for every placed photo (accuracy is the mean
-    of ``correct``).  Repeated rows train with their copies and are reported
-    once per distinct (photo_id, tags, locality_url)."""
+    of ``correct``).  Repeated rows train with their copies and are each
+    reported."""
     return cross_validated_predictions(labelled_photos(photos, places), folds, min_photos)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from placestats.operators import places as pl
 from placestats.operators import tags as tg
 from placestats.operators import visitors as vs
+from placestats import cli
 from placestats.plans import reports
 from placestats.sources.lines import read_photo_text, read_place_text
 from placestats.sources.schemas import PHOTOS, PLACES
@@ -99,6 +100,19 @@ def test_golden_report_b(spark, golden, scratch):
     assert _read_report(out) == REPORT_B
 
 
+def test_command_line_writes_both_reports_from_text(spark, scratch, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master, conf: spark)
+    folders = [_write_lines(scratch / "places", PLACE_ROWS), _write_lines(scratch / "photos", PHOTO_ROWS)]
+    cli.main(["reports", *folders, str(scratch / "out")])
+    assert _read_report(scratch / "out" / "popular_localities") == REPORT_A
+    assert _read_report(scratch / "out" / "locality_visitors") == REPORT_B
+    for name, job, expected in (("a", "popular_localities", REPORT_A), ("b", "locality_visitors", REPORT_B)):
+        made = getattr(reports, job)(read_photo_text(spark, folders[1]), read_place_text(spark, folders[0]))
+        monkeypatch.setitem(cli.JOBS, f"{job}_report", lambda s, f, made=made: made)
+        cli.main(["run", f"{job}_report", "unused", str(scratch / name), "--format", "tsv"])
+        assert sorted(_read_report(scratch / name)) == sorted(expected)
+
+
 def test_golden_intermediate_counts(golden):
     photos, places = golden
     dim = pl.place_dimension(places)

@@ -88,6 +88,21 @@ def test_pagerank_equals_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_pagerank_of_nothing_is_empty(spark):
+    none = spark.createDataFrame([], "node string, src string, dst string, weight double")
+    assert gr.pagerank(none.select("node"), none.select("src", "dst", "weight")).count() == 0
+
+
+def test_no_whole_list_is_shuffled_for_pairs(spark):
+    # One made-up list of 1000 items, in blocks of 10.
+    lists = spark.createDataFrame([("k", [f"{i:04d}" for i in range(1000)])], "k string, items array<string>")
+    pairs = gr._block_pairs(lists, "k", "items", 10)
+    assert pairs.count() == 1000 * 999 // 2
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = plan[plan.index("RepartitionByExpression"):].splitlines()[1]
+    assert "Project" in shuffled and "slice(" in shuffled and ", items#" not in shuffled
+
+
 def test_shared_visitor_edges_need_three_owners(spark):
     visits = spark.createDataFrame(
         [(o, loc) for o in ("u1", "u2", "u3") for loc in ("/A", "/B")] + [("u1", "/C"), ("u2", "/C")],

@@ -98,6 +98,9 @@ def test_guesses_cover_every_unplaced_photo(spark):
     rows += [_photo("a", "u", "snow", ""), _photo("b", "u", "beach", None),
              _photo("c", "u", "nothing", "p9"), _photo("d", "u", "", "gone")]
     photos = spark.createDataFrame(rows, PHOTOS)
+    # A repeated row is reported as often, with the votes of one.
+    twice = tm.unmatched_photo_locality_guess(photos.unionByName(photos.where("photo_id = 'a'")), places)
+    assert [r.voting_tags for r in twice.where("photo_id = 'a'").collect()] == [1, 1]
     got = {r.photo_id: (r.guessed_locality_url, r.voting_tags)
            for r in tm.unmatched_photo_locality_guess(photos, places).collect()}
     assert got == {"a": ("/C/R/North", 1), "b": ("/C/R/South", 1),
