@@ -292,3 +292,42 @@ def locality_centroids(photos: DataFrame, places: DataFrame,
     return j.groupBy("locality_url").agg(F.avg("latitude").alias("latitude"),
                                          F.avg("longitude").alias("longitude"),
                                          F.count(F.lit(1)).alias("photo_count"))
+
+
+def owner_home_locality(photos: DataFrame, places: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Each photographer's most photographed locality URL and the share of all
+    their photos taken there; photographers without a placed photo have no row.
+
+    Photos are counted per owner and locality first, so only those counts meet
+    per owner.
+    """
+    rows = placed_photos(photos.where(F.col("owner") != ""), places, ["owner"], ["locality_url"], "left", limit)
+    counts = rows.groupBy("owner", "locality_url").agg(F.count(F.lit(1)).alias("n"))
+    home = F.min(F.when(F.col("locality_url") != "", F.struct((-F.col("n")).alias("n"), "locality_url")))
+    return (counts.groupBy("owner").agg(home.alias("home"), F.sum("n").alias("photo_count"))
+            .where(F.col("home").isNotNull())
+            .select("owner", F.col("home.locality_url").alias("home_locality_url"),
+                    (-F.col("home.n")).alias("home_count"), "photo_count",
+                    (-F.col("home.n") / F.col("photo_count")).alias("home_share")))
+
+
+def locality_visitors_by_year(photos: DataFrame, places: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """The visitors report of every locality for each year taken: distinct
+    photographers of the locality and of each of its places.
+
+    As in the report, owners of one character count for places only.
+    """
+    year = calendar_year("date_taken")
+    users = (placed_photos(photos.where(F.col("owner") != ""), places, ["owner", "date_taken"],
+                           ["place_url", "locality_key", "path_place"], limit=limit)
+             .select("locality_key", year.alias("year"), "place_url", F.col("path_place").alias("place"), "owner")
+             .where(F.col("locality_key").isNotNull() & F.col("year").isNotNull()).distinct())
+    known = F.when(F.length("owner") >= 2, F.col("owner"))
+    totals = users.groupBy("locality_key", "year").agg(F.count_distinct(known).alias("user_count")).where("user_count > 0")
+    each = users.groupBy("locality_key", "year", "place_url", "place").agg(F.count(F.lit(1)).alias("user_count"))
+    lists = each.groupBy("locality_key", "year").agg(
+        F.array_sort(F.collect_list(F.struct("place_url", "place", "user_count"))).alias("p"))
+    return totals.join(lists, ["locality_key", "year"]).select(
+        "locality_key", "year", F.substring_index("locality_key", "/", 1).alias("country"),
+        F.substring_index("locality_key", "/", -1).alias("locality"), "user_count",
+        F.transform("p", lambda x: F.struct(x["place"].alias("place"), x["user_count"].alias("user_count"))).alias("places"))

@@ -130,3 +130,15 @@ def late_feed_records(photo_feed: DataFrame, max_days: int = 30) -> DataFrame:
                    .where(F.col("_micros") > max_days * day)
                    .select("file_name", "line_no", "photo_id", "taken", "received_at",
                            F.floor(F.col("_micros") / day).cast("bigint").alias("lateness_days")))
+
+
+def rejects_by_file(feed: DataFrame, min_fields: int) -> DataFrame:
+    """Per delivered file and reason, the lines that cannot be read, and their
+    share of the file's lines."""
+    line = F.regexp_replace("line", r"\t+\z", "")
+    reason = F.when(line == "", "empty").when(F.size(F.split(line, "\t")) < min_fields, "short")
+    # One row per file and reason, so the window over a file has three at most.
+    counts = feed.groupBy("file_name", reason.alias("reason")).agg(F.count(F.lit(1)).alias("reject_count"))
+    lines = F.sum("reject_count").over(Window.partitionBy("file_name"))
+    return (counts.withColumn("line_count", lines).where(F.col("reason").isNotNull())
+            .withColumn("reject_share", F.col("reject_count") / F.col("line_count")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placestats.functions.tags import is_ascii, tag_list
 from placestats.operators.ranking import global_rank, top_k
 from placestats.operators.tags import merge_tag_histograms, top_tags
 from placestats.operators.visitors import locality_visitors_from_users, split_path
@@ -68,3 +69,15 @@ def saved_place_users_report(saved: DataFrame, stage_dir: str) -> DataFrame:
     users = (split_path(user_set_entries(stage_lines(saved, stage_dir)))
              .select("locality_key", "place_url", "place", "owner").distinct())
     return locality_visitors_from_users(users).orderBy("locality_key")
+
+
+def saved_join_photo_counts(lines: DataFrame) -> DataFrame:
+    """(locality, photo_count) from the saved join stage, whose (key, value)
+    lines hold a photo's locality and its clean tags."""
+    return lines.groupBy(F.col("key").alias("locality")).agg(F.count(F.lit(1)).alias("photo_count"))
+
+
+def saved_join_tag_histogram(lines: DataFrame) -> DataFrame:
+    """(locality, tag, tag_count) of the rankable tags in the saved join stage."""
+    tags = lines.select(F.col("key").alias("locality"), F.explode(tag_list("value")).alias("tag"))
+    return tags.where(is_ascii("tag")).groupBy("locality", "tag").agg(F.count(F.lit(1)).alias("tag_count"))

@@ -243,3 +243,13 @@ def tag_locality_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_photo_locality_guess(spark: SparkSession, folder: str) -> DataFrame:
     """Suggested localities for photos without a usable place."""
     return tm.unmatched_photo_locality_guess(read_photos(spark, folder), read_places(spark, folder))
+
+
+def owner_home_locality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each photographer's most photographed locality and its share."""
+    return act.owner_home_locality(read_photos(spark, folder), read_places(spark, folder))
+
+
+def locality_visitors_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct photographers of every locality and its places per year taken."""
+    return act.locality_visitors_by_year(read_photos(spark, folder), read_places(spark, folder))

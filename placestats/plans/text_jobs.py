@@ -13,7 +13,7 @@ from placestats.operators import saved_stages as ss
 from placestats.plans import reports
 from placestats.sources import saved
 from placestats.sources.lines import (
-    PHOTO_COLUMNS, PLACE_COLUMNS, feed_rejects, parse_photo_lines, parse_place_lines,
+    PHOTO_COLUMNS, PLACE_COLUMNS, PLACE_FIELDS, feed_rejects, parse_photo_lines, parse_place_lines,
 )
 from placestats.sources.tables import (
     read_photo_feed, read_photos, read_place_feed, read_places, read_saved_stages,
@@ -130,3 +130,8 @@ def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
 def late_feed_records(spark: SparkSession, folder: str, max_days: int = 30) -> DataFrame:
     """Delivered photo records taken more than max_days before arrival."""
     return feeds.late_feed_records(read_photo_feed(spark, folder), max_days)
+
+
+def place_feed_rejects_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreadable place lines per delivered file and reason."""
+    return feeds.rejects_by_file(read_place_feed(spark, folder), PLACE_FIELDS)
