@@ -66,15 +66,15 @@ def read_turns(text: str = "text") -> Column:
 def example_digests(examples: DataFrame) -> DataFrame:
     """Per conversation, counts and digests of what its examples hold: the turns
     of the longest one, and all trained text in order."""
-    turns = read_turns()
-    script = F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    # Contexts are digested before the shuffle, which then moves replies only.
-    each = examples.select("conv_id", "example", F.length("text").alias("size"), trained_text().alias("trained"),
-                           F.size(turns).alias("n_turns"), F.sha2(script, 256).alias("turns_sha256"))
-    whole = F.max(F.struct("example", "n_turns", "turns_sha256")).alias("whole")
+    # Examples stay where their conversation was gathered, so this moves no text.
+    each = examples.select("conv_id", "example", "text", F.length("text").alias("size"),
+                           trained_text().alias("trained"))
+    whole = F.max_by("text", "example").alias("whole")
     trained = F.array_sort(F.collect_list(F.struct("example", "trained")))["trained"]
+    script = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return (each.groupBy("conv_id").agg(whole, F.array_join(trained, "").alias("trained"),
                                         F.sum("size").alias("formatted_chars"))
-            .select("conv_id", F.col("whole.n_turns").cast("long").alias("n_turns"), "whole.turns_sha256",
+            .withColumn("turns", read_turns("whole"))
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(script, 256).alias("turns_sha256"),
                     F.length("trained").cast("long").alias("loss_chars"),
                     F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars"))
