@@ -35,3 +35,10 @@ def test_locality_visitors_reads_only_owner_and_place(spark, data_dir):
     for scan in scans:
         schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
         assert {f.split(":")[0] for f in schema.split(",")} <= {"owner", "place_id"}
+
+
+def test_all_locality_visitors_scan_photos_once(spark, data_dir):
+    for job, scans in ((jobs.all_locality_visitors, 1), (jobs.locality_visitors_report, 2)):
+        df = job(spark, str(data_dir / "sf0.001"))
+        df.collect()
+        assert len(_photo_scans(_plan(df))) == scans, job.__name__
