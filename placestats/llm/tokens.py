@@ -3,8 +3,7 @@
 Tokens of these vocabularies never reach from a visible character into the
 white space after it.  A text is therefore cut before its white space, each
 distinct chunk is encoded by the tokenizer's own library once, and the results
-are joined back by position.  A worker keeps its table of chunks between
-batches.
+are joined back by position.  The table of chunks is kept between batches.
 """
 
 from __future__ import annotations
@@ -110,8 +109,8 @@ def encode_bytes(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     return ids.view(np.uint32), offsets[np.searchsorted(starts, begins)] // 4
 
 
-@lru_cache(maxsize=2)
 def piece_table(path: str) -> ChunkTable:
+    """A new table of SentencePiece chunks; its memory is free again after the task."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
@@ -134,6 +133,7 @@ def _pieces(path: str) -> Callable:
     only_space[0x20] = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = piece_table(path)
         for batch in slices(batches, "text"):
             data, begins = text_bytes(batch.column("text"))
             starts = chunk_starts(data, begins, only_space)
@@ -145,7 +145,7 @@ def _pieces(path: str) -> Callable:
             kept = np.ones(len(data), bool)
             kept[starts[inner]] = False
             codes, chunks = _distinct(data[kept], starts - np.concatenate([[0], np.cumsum(inner)])[:-1])
-            values = piece_table(path).look_up(chunks)
+            values = table.look_up(chunks)
             ids, id_at = _spell_out([v[0] for v in values], codes)
             text, text_at = _spell_out([v[1] for v in values], codes)
             id_at, text_at = id_at[first], text_at[first]

@@ -36,7 +36,11 @@ class Words(NamedTuple):
 
 
 def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about ``limit`` text bytes, never inside a row."""
+    """Cut batches into slices of about ``limit`` text bytes, never inside a row.
+
+    Arrow's allocator keeps what earlier slices used; a worker outlives its
+    tasks, so that memory is given back before each slice and at the end.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -44,7 +48,9 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
         part = np.cumsum(sizes, dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
+            pa.default_memory_pool().release_unused()
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
