@@ -16,10 +16,8 @@ from __future__ import annotations
 import argparse
 
 from placestats.plans.catalog import JOBS
-from placestats.plans.reports import (
-    locality_visitors, popular_localities, report_text, write_locality_visitors, write_popular_localities)
+from placestats.plans.reports import report_text, reports_from_text
 from placestats.session import build_session
-from placestats.sources.lines import read_photo_text, read_place_text
 from placestats.sources.sinks import write_tsv
 
 
@@ -50,9 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, conf=conf)
     if args.command == "reports":
-        places, photos = read_place_text(spark, args.places), read_photo_text(spark, args.photos)
-        write_popular_localities(popular_localities(photos, places), f"{args.output}/popular_localities")
-        write_locality_visitors(locality_visitors(photos, places), f"{args.output}/locality_visitors")
+        reports_from_text(spark, args.places, args.photos, args.output)
         return
     result = JOBS[args.job](spark, args.tables)
     if args.format == "tsv":

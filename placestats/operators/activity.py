@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placestats.functions.dates import calendar_date, calendar_year, taken_hour, taken_timestamp
+from placestats.functions.dates import calendar_date, calendar_year, date_time_timestamp, taken_hour, taken_timestamp
 from placestats.functions.places import is_usable_type, url_country, url_segments
 from placestats.functions.tags import is_ascii, keep_tag, tag_list, year_of
 from placestats.operators.joins import DEFAULT_BROADCAST_LIMIT, join_dimension
@@ -294,6 +294,21 @@ def locality_centroids(photos: DataFrame, places: DataFrame,
                                          F.count(F.lit(1)).alias("photo_count"))
 
 
+def photo_analysis_table(photos: DataFrame, places: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Distinct photo records with the time taken, tags as a list and the
+    place's URL, locality URL and country (null without a usable place).
+
+    Conflicting records of a photo id all stay.
+    """
+    day = F.when(F.length("date_taken") == 10, taken_timestamp("date_taken"))
+    rows = placed_photos(photos.distinct(), places, ["photo_id", "owner", "date_taken", "tags", "accuracy"],
+                         ["place_url", "locality_url", "country"], "left", limit)
+    return (rows.withColumn("taken", F.coalesce(date_time_timestamp("date_taken", 1900), day))
+            .select("photo_id", "owner", "taken", calendar_year(F.substring("date_taken", 1, 10)).alias("year"),
+                    tag_list("tags").alias("tag_list"), "accuracy", "place_id", "place_url", "locality_url", "country")
+            .withColumn("year", F.when(F.col("taken").isNotNull(), F.col("year"))))
+
+
 def owner_home_locality(photos: DataFrame, places: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Each photographer's most photographed locality URL and the share of all
     their photos taken there; photographers without a placed photo have no row.

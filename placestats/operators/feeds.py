@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from placestats.functions.dates import date_time_timestamp
 from placestats.functions.text import fields
+from placestats.operators.activity import placed_photos
 from placestats.operators.joins import DEFAULT_BROADCAST_LIMIT, join_dimension
+from placestats.operators.ranking import global_rank
 from placestats.sources.lines import (
-    PHOTO_COLUMNS, PHOTO_FIELDS, PLACE_COLUMNS, parse_photo_lines, parse_place_lines,
+    PHOTO_COLUMNS, PHOTO_FIELDS, PLACE_COLUMNS, feed_rejects, parse_photo_lines, parse_place_lines,
 )
+from placestats.sources.snapshots import replace_table
 
 DELIVERY_ORDER = ("received_at", "file_name", "line_no")
 
@@ -142,3 +145,31 @@ def rejects_by_file(feed: DataFrame, min_fields: int) -> DataFrame:
     lines = F.sum("reject_count").over(Window.partitionBy("file_name"))
     return (counts.withColumn("line_count", lines).where(F.col("reason").isNotNull())
             .withColumn("reject_share", F.col("reject_count") / F.col("line_count")))
+
+
+def take_delivery(photos: DataFrame, places: DataFrame, photo_feed: DataFrame, place_feed: DataFrame,
+                  store: str) -> tuple[DataFrame, DataFrame]:
+    """Merge a delivery into both tables and store them, with the lines that
+    can't be read, as ``photos``, ``places`` and ``rejects`` under ``store``.
+
+    Returns the stored photos and places.  Taking the same delivery again
+    leaves their rows as they are.
+    """
+    replace_table(feed_rejects(photo_feed, place_feed), f"{store}/rejects")
+    return (replace_table(photo_feed_upsert(photos, photo_feed), f"{store}/photos"),
+            replace_table(place_feed_upsert(places, place_feed), f"{store}/places"))
+
+
+def locality_changes(before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Photo count and rank of every locality URL in two states of the
+    (photos, places) tables; without photos the count is 0 and the rank null."""
+    order = [F.col("photo_count").desc(), F.col("locality_url").asc()]
+    sides = []
+    for name, (photos, places) in (("before", before), ("after", after)):
+        counts = (placed_photos(photos, places, [], ["locality_url"])
+                  .groupBy("locality_url").agg(F.count(F.lit(1)).alias("photo_count")))
+        sides.append(global_rank(counts, order).select(
+            "locality_url", F.col("photo_count").alias(f"{name}_count"), F.col("rank").alias(f"{name}_rank")))
+    count = lambda name: F.coalesce(name, F.lit(0).cast("bigint")).alias(name)
+    return sides[0].join(sides[1], "locality_url", "full").select(
+        "locality_url", count("before_count"), count("after_count"), "before_rank", "after_rank")

@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placestats.functions.tags import is_ascii, keep_tag, tag_list, year_of
 from placestats.operators.graphs import connected_components
 from placestats.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast, join_dimension
 from placestats.operators.places import place_dimension
+from placestats.operators.tags import top_tags
+from placestats.session import checkpoint_dir
 
 
 def _cell_id(cell_lat, cell_lon, cell_degrees: float):
@@ -97,3 +100,43 @@ def photo_hotspot_clusters(photos: DataFrame, places: DataFrame, cell_degrees: f
                          F.coalesce("user_count", F.lit(0)).cast("bigint").alias("user_count"),
                          "center_latitude", "center_longitude", "min_latitude", "max_latitude",
                          "min_longitude", "max_longitude"))
+
+
+# Columns of the named hotspots' grid: one spare on either side of the date
+# line, so that a cell's neighbours never reach the next row.
+_GRID_WIDTH = 36_003
+
+
+def hotspot_top_tags(photos: DataFrame, places: DataFrame, min_photos: int = 20, k: int = 10,
+                     limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Each hotspot's photos and its ``k`` most frequent rankable tags.
+
+    Cells measure a hundredth of a degree and don't join across the date line;
+    a hotspot is named by its least cell.
+    """
+    checkpoint_dir(photos.sparkSession)
+    cell = (F.floor(F.col("latitude") * 100) + 9_001) * _GRID_WIDTH + F.floor(F.col("longitude") * 100) + 18_001
+    dim = (place_dimension(places, extra=("latitude", "longitude")).where(_usable_coordinates())
+           .select("place_id", cell.alias("cell"), "tokens"))
+    j = join_dimension(photos.select("place_id", "tags", "date_taken"), dim, "place_id", limit=limit)
+    # A null among the tags counts the photo itself.
+    rows = j.select("cell", "tokens", year_of("date_taken").alias("year"),
+                    F.explode(F.concat(F.array(F.lit(None).cast("string")), tag_list("tags"))).alias("tag"))
+    tag = F.col("tag")
+    counts = (rows.where(tag.isNull() | (keep_tag(tag, F.col("year"), F.col("tokens")) & is_ascii(tag)))
+              .groupBy("cell", "tag").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    dense = counts.where(tag.isNull() & (F.col("n") >= min_photos)).select("cell", "n")
+    steps = F.array(*[F.lit(a * _GRID_WIDTH + b) for a, b in ((0, 1), (1, -1), (1, 0), (1, 1))])
+    links = (dense.select(F.col("cell").alias("src"), F.explode(steps).alias("step"))
+             .select("src", (F.col("src") + F.col("step")).alias("dst"))
+             .join(dense.select(F.col("cell").alias("dst")), "dst"))
+    linked = connected_components(links).select(F.col("node").alias("cell"), "component")
+    hotspot = dense.join(linked, "cell", "left").select("cell", "n", F.coalesce("component", "cell").alias("hotspot"))
+    sizes = hotspot.groupBy("hotspot").agg(F.sum("n").alias("photo_count"))
+    tags = (counts.where(tag.isNotNull()).join(hotspot.select("cell", "hotspot"), "cell")
+            .groupBy("hotspot", "tag").agg(F.sum("n").alias("tag_count")))
+    none = F.array().cast("array<struct<tag:string,tag_count:bigint>>")
+    return sizes.join(top_tags(tags, "hotspot", k), "hotspot", "left").select(
+        (F.floor(F.col("hotspot") / _GRID_WIDTH) - 9_001).cast("int").alias("cell_lat"),
+        (F.col("hotspot") % _GRID_WIDTH - 18_001).cast("int").alias("cell_lon"),
+        "photo_count", F.coalesce("top_tags", none).alias("top_tags"))

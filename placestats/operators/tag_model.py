@@ -31,10 +31,11 @@ def tag_set(tags: Column | str = "tags") -> Column:
     return F.array_distinct(F.transform(tag_list(tags), F.lower))
 
 
-def labelled_photos(photos: DataFrame, places: DataFrame,
-                    limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """(photo_id, tags, locality_url, tag_set) for every photo with a usable place."""
-    dim = place_dimension(places).select("place_id", "locality_url")
+def labelled_photos(photos: DataFrame, places: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT,
+                    label: str = "locality_url") -> DataFrame:
+    """(photo_id, tags, locality_url, tag_set) for every photo with a usable
+    place.  ``label`` is the place column to predict in place of the URL."""
+    dim = place_dimension(places).select("place_id", F.col(label).alias("locality_url"))
     return (join_dimension(photos.select("photo_id", "tags", "place_id"), dim, "place_id", limit=limit)
             .select("photo_id", "tags", "locality_url", tag_set("tags").alias("tag_set")))
 
@@ -172,6 +173,23 @@ def tag_locality_classifier(photos: DataFrame, places: DataFrame, folds: int = F
     return cross_validated_predictions(labelled_photos(photos, places), folds, min_photos)
 
 
+def locality_classifier_report(photos: DataFrame, places: DataFrame, folds: int = FOLDS,
+                               min_photos: int = 2) -> DataFrame:
+    """How well the tags' votes find each locality (by name): its photos, the
+    photos predicted as it, and the precision and recall that follow."""
+    guesses = cross_validated_predictions(labelled_photos(photos, places, label="locality"), folds, min_photos)
+    one, none, hit = F.lit(1), F.lit(0), F.col("correct").cast("int")
+    # Each photo counts once for its own locality and once for the predicted one.
+    sides = F.array(F.struct(F.col("locality_url").alias("locality"), one.alias("own"), none.alias("as"), hit.alias("hit")),
+                    F.struct(F.col("predicted_locality").alias("locality"), none.alias("own"), one.alias("as"),
+                             none.alias("hit")))
+    counts = (guesses.select(F.explode(sides).alias("s")).where(F.col("s.locality").isNotNull())
+              .groupBy("s.locality").agg(F.sum("s.own").alias("support"), F.sum("s.as").alias("predicted_count"),
+                                         F.sum("s.hit").alias("correct_count")))
+    return (counts.withColumn("precision", F.try_divide("correct_count", "predicted_count"))
+            .withColumn("recall", F.col("correct_count") / F.col("support")))
+
+
 def unmatched_photo_locality_guess(photos: DataFrame, places: DataFrame, min_photos: int = 2) -> DataFrame:
     """A suggested locality URL for each photo without a usable place, from a
     model trained on all placed photos; ``voting_tags`` 0 means the guess is

@@ -11,9 +11,12 @@ from placestats.operators import graphs as gr
 from placestats.operators import hotspots as hs
 from placestats.operators import quality as qa
 from placestats.operators import tag_model as tm
+from placestats.operators import travel
 from placestats.operators.places import place_dimension
 from placestats.operators.visitors import photo_visits
 from placestats.plans import reports
+from placestats.session import scratch_path
+from placestats.sources.snapshots import replace_table
 from placestats.sources.tables import read_photos, read_places
 
 
@@ -253,3 +256,35 @@ def owner_home_locality(spark: SparkSession, folder: str) -> DataFrame:
 def locality_visitors_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct photographers of every locality and its places per year taken."""
     return act.locality_visitors_by_year(read_photos(spark, folder), read_places(spark, folder))
+
+
+def locality_visitor_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct photographers per locality and home country."""
+    return travel.locality_visitor_origins(read_photos(spark, folder), read_places(spark, folder))
+
+
+def locality_travel_flows(spark: SparkSession, folder: str, max_days: int = 7) -> DataFrame:
+    """Moves of photographers from one locality straight to another."""
+    return travel.locality_travel_flows(read_photos(spark, folder), read_places(spark, folder), max_days)
+
+
+def locality_tag_bursts(spark: SparkSession, folder: str, min_users: int = 3, factor: float = 5) -> DataFrame:
+    """Local events: weeks in which unusually many photographers use a tag."""
+    return travel.locality_tag_bursts(read_photos(spark, folder), read_places(spark, folder), min_users, factor)
+
+
+def hotspot_top_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent tags of each photo hotspot."""
+    return hs.hotspot_top_tags(read_photos(spark, folder), read_places(spark, folder))
+
+
+def locality_classifier_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of the tag classifier per locality."""
+    return tm.locality_classifier_report(read_photos(spark, folder), read_places(spark, folder))
+
+
+def photo_analysis_table(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Typed, distinct photo records, stored by year taken as the new content of
+    ``table`` (default: a new folder beside the checkpoints)."""
+    rows = act.photo_analysis_table(read_photos(spark, folder), read_places(spark, folder))
+    return replace_table(rows, table or scratch_path(spark, "photo-analysis"), ("year",))

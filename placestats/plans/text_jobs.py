@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placestats.operators import feeds
 from placestats.operators import saved_stages as ss
 from placestats.plans import reports
+from placestats.session import scratch_path
 from placestats.sources import saved
 from placestats.sources.lines import (
     PHOTO_COLUMNS, PLACE_COLUMNS, PLACE_FIELDS, feed_rejects, parse_photo_lines, parse_place_lines,
@@ -135,3 +136,13 @@ def late_feed_records(spark: SparkSession, folder: str, max_days: int = 30) -> D
 def place_feed_rejects_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Unreadable place lines per delivered file and reason."""
     return feeds.rejects_by_file(read_place_feed(spark, folder), PLACE_FIELDS)
+
+
+def locality_delivery_impact(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Take in the delivered lines and compare the localities' photo counts and
+    ranks before and after.  The merged tables go to ``store`` (default: a new
+    folder beside the checkpoints)."""
+    before = read_photos(spark, folder), read_places(spark, folder)
+    after = feeds.take_delivery(*before, read_photo_feed(spark, folder), read_place_feed(spark, folder),
+                                store or scratch_path(spark, "delivery"))
+    return feeds.locality_changes(before, after)
