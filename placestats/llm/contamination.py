@@ -17,17 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placestats.llm.words import joined_words, slices, split_words
+from placestats.llm.words import hash_windows, hash_words, joined_words, slices, split_words, window_starts
 
 Q = 12
 # Edits allowed per character of an item.
 ERRORS = 0.05
-# Items below this length are too common to tell anything.
-LEAST_LENGTH = 40
 # Bytes of items that are indexed at once; more take further passes.
 INDEX_BYTES = 8 << 20
 _SIEVE_BITS = 22
 _SLICE_BYTES = 2 << 20
+# Bytes of letters and digits; all beyond ASCII count as such.
+_LETTER = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -111,44 +111,96 @@ class Index:
         return result
 
 
-def _search(index: Index, numbers: list) -> Callable:
+def _units(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first bytes of the runs of letters and digits, every other
+    mark being one on its own."""
+    letter, inside = _LETTER[data], data != 0x20
+    # General punctuation, such as curly quotes and dashes.
+    marks = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] | 1 == 0x81))
+    letter[marks[:, None] + np.arange(3)] = False
+    first = inside.copy()
+    first[1:] &= ~(letter[1:] & letter[:-1])
+    kept = data[inside]
+    offsets = np.append(np.flatnonzero(first[inside]), len(kept)).astype(np.int64)
+    return hash_words(pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [
+        None, pa.py_buffer(offsets), pa.py_buffer(kept)])), np.flatnonzero(first)
+
+
+class ShortItems:
+    """Items too short for a q-gram, found unedited between word bounds."""
+
+    def __init__(self, items: list[bytes]):
+        self.items = items
+        hashes = [_units(np.frombuffer(i, np.uint8))[0] for i in items]
+        self.windows: dict[int, dict[int, list[int]]] = {}
+        for i, mine in enumerate(hashes):
+            self.windows.setdefault(len(mine), {}).setdefault(int(hash_windows(mine, len(mine))[0]), []).append(i)
+
+    def found(self, data: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], int]:
+        """{(text, item): 0} of texts that start at ``bounds`` in data."""
+        hashes, starts = _units(data)
+        firsts = np.searchsorted(starts, bounds)
+        result: dict[tuple[int, int], int] = {}
+        for size, known in self.windows.items():
+            at = window_starts(firsts, size)
+            windows = hash_windows(hashes, size)[at]
+            hits = np.flatnonzero(np.isin(windows, np.array(list(known), np.uint64)))
+            places = starts[at[hits]]
+            texts = np.searchsorted(bounds, places, side="right") - 1
+            for text, place, window in zip(texts.tolist(), places.tolist(), windows[hits].tolist()):
+                for i in known[window]:
+                    # The same words may be spaced in another way.
+                    if (text, i) not in result and data[place: place + len(self.items[i])].tobytes() == self.items[i]:
+                        result[text, i] = 0
+        return result
+
+
+def _found(finders: list[tuple[Index | ShortItems, list]], texts: pa.Array) -> list[tuple[int, int, int]]:
+    """(text, item, edits) for every item in one of the texts."""
+    words = split_words(texts)
+    data, starts = joined_words(words.words)
+    return [(t, numbers[i], n) for finder, numbers in finders
+            for (t, i), n in finder.found(data, starts[words.bounds]).items()]
+
+
+def _search(finders: list) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
-            words = split_words(batch.column("text"))
-            data, starts = joined_words(words.words)
-            found = index.found(data, starts[words.bounds])
-            ids = batch.column("id")
+            found = _found(finders, batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array([t for t, _ in found], pa.int64())),
-                 pa.array([numbers[i] for _, i in found], pa.int64()), pa.array(list(found.values()), pa.int32())],
+                [batch.column("id").take(pa.array([t for t, _, _ in found], pa.int64())),
+                 pa.array([i for _, i, _ in found], pa.int64()), pa.array([n for _, _, n in found], pa.int32())],
                 ["id", "item", "edits"])
 
     return run
 
 
+def _blocks(benchmark: DataFrame, item: str, item_text: str) -> Iterator[list[tuple[Index | ShortItems, list]]]:
+    """Finders of the items, in blocks of bounded size."""
+    items = benchmark.select(F.col(item).cast("long").alias("item"), F.col(item_text).alias("text")).where(
+        "text is not null").distinct()
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // INDEX_BYTES
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
+        known = [(r.item, joined_words(split_words(pa.array([r.text])).words)[0].tobytes().rstrip()) for r in rows]
+        parts = [(Index, [x for x in known if len(x[1]) >= Q]), (ShortItems, [x for x in known if 0 < len(x[1]) < Q])]
+        if finders := [(kind([t for _, t in part]), [n for n, _ in part]) for kind, part in parts if part]:
+            yield finders
+
+
 def find_benchmarks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text",
                     item: str = "item_id", item_text: str = "text") -> DataFrame:
     """(id, item_id, edits) for every benchmark item that a text contains whole
     with at most ``ERRORS`` edits per character, case and white space aside.
 
-    Null and empty texts contain nothing; items that are null or shorter than
-    ``LEAST_LENGTH`` bytes are left out.  Repeated rows of ``docs`` are
-    reported each.  The items are indexed in blocks of bounded size, each
-    matched with all texts.
+    Items below ``Q`` bytes must stand unedited between word bounds.  Null and
+    empty texts contain nothing, and null and empty items are in no text.
+    Repeated rows of ``docs`` are reported each.  The items are indexed in
+    blocks of bounded size, each matched with all texts.
     """
-    items = benchmark.select(F.col(item).cast("long").alias("item"), F.col(item_text).alias("text")).where(
-        F.octet_length("text") >= LEAST_LENGTH).distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // INDEX_BYTES
-    kind = docs.schema[id].dataType.simpleString()
-    schema = f"id {kind}, item long, edits int"
+    schema = f"id {docs.schema[id].dataType.simpleString()}, item long, edits int"
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    passes = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
-        known = [(r.item, joined_words(split_words(pa.array([r.text])).words)[0].tobytes().rstrip()) for r in rows]
-        known = [(n, t) for n, t in known if len(t) >= LEAST_LENGTH]
-        if known:
-            passes.append(texts.mapInArrow(_search(Index([t for _, t in known]), [n for n, _ in known]), schema))
+    passes = [texts.mapInArrow(_search(finders), schema) for finders in _blocks(benchmark, item, item_text)]
     found = reduce(DataFrame.unionByName, passes) if passes else docs.sparkSession.createDataFrame([], schema)
     return found.select(F.col("id").alias(id), F.col("item").alias("item_id"), "edits")

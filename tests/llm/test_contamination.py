@@ -32,7 +32,7 @@ def test_finds_every_item_within_budget(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
     found = {(r.doc_id, r.item_id): r.edits for r in cn.find_benchmarks(docs, benchmark).collect()}
-    expected = {}
+    expected = {(2, 4): 0}
     for i, text in enumerate(texts):
         for j, item in enumerate(items[:4]):
             n = distance(item.encode(), " ".join((text or "").lower().split()).encode())
@@ -46,3 +46,11 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "word " * 20)], "item_id int, text string")
     assert cn.find_benchmarks(docs, benchmark.limit(0)).count() == 0
     assert cn.find_benchmarks(docs.limit(0), benchmark).count() == 0
+
+
+def test_short_items(spark):
+    items = ["What is the capital of Peru?", "name a gas", "pi", "a - b"]
+    texts = ["Q: what is the capital\nof Peru? Lima", "(Name a gas)", "name a gasket, a-b", "“Pi” and a - b", "pie"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    assert sorted(map(tuple, cn.find_benchmarks(docs, benchmark).collect())) == [(0, 0, 0), (1, 1, 0), (3, 2, 0), (3, 3, 0)]
