@@ -175,17 +175,23 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle
 
 def drop_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3,
                      max_distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` with one text of each group of near copies, that of
-    the least id.
+    """The rows of ``docs`` with one of each group of near copies, that of the
+    least id.
 
-    Of rows that repeat that id one is kept; rows without an id all stay.
+    Rows without an id count last.  Ids may repeat: rows are told apart by
+    their texts as well, and of rows equal in both one is kept.
     """
-    marked = near_copies(docs, id, text, shingle, max_distance)
-    chosen = (marked.where(F.col(id) == F.col("component_id")).groupBy(F.col(id).alias("_chosen"))
+    key = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"),
+                   F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))).alias("digest"))
+    marked = fingerprints(docs.select(key.alias("key"), F.col(text).alias("text")), "key", "text", shingle).checkpoint()
+    values = marked.groupBy("fingerprint").agg(F.min("id").alias("first")).checkpoint()
+    groups = connected_components(linked(values, max_distance)).withColumnRenamed("node", "fingerprint")
+    least = (values.join(groups, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint"))
+             .agg(F.min("first").alias("_chosen")).select("_chosen"))
+    chosen = (marked.join(least, marked["id"] == least["_chosen"]).groupBy("_chosen")
               .agg((F.count(F.lit(1)) > 1).alias("_repeated")).checkpoint())
     repeated = chosen.agg(F.max("_repeated")).first()[0]
-    kept = docs.join(chosen, docs[id] == chosen["_chosen"], "left").where(F.col("_chosen").isNotNull() | docs[id].isNull())
+    kept = docs.withColumn("_key", key).join(chosen, F.col("_key") == F.col("_chosen"))
     if repeated:
-        several = F.coalesce("_repeated", F.lit(False))
-        kept = kept.where(~several).unionByName(kept.where(several).dropDuplicates([id]))
-    return kept.drop("_chosen", "_repeated")
+        kept = kept.where(~F.col("_repeated")).unionByName(kept.where("_repeated").dropDuplicates(["_key"]))
+    return kept.drop("_key", "_chosen", "_repeated")

@@ -73,6 +73,12 @@ def test_one_of_each_group_stays(spark):
     rows = [(3, "a b c d", 1), (2, "a b c d", 2), (2, "a b c d", 3), (9, "quite another text", 4), (None, "a b c d", 5)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, component_id int")
     kept = nc.drop_near_copies(docs).collect()
-    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a b c d"), (2, "a b c d"), (9, "quite another text")]
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(2, "a b c d"), (9, "quite another text")]
     assert kept[0].asDict().keys() == {"doc_id", "text", "component_id"}
     assert sorted(r.doc_id for r in nc.drop_near_copies(docs.where("component_id in (1, 4)")).collect()) == [3, 9]
+
+
+def test_repeated_and_missing_ids_lose_no_text(spark):
+    rows = [(1, "a b c d"), (1, "quite another text"), (None, "a b c d"), (None, "one more of these"), (None, "one more of these")]
+    kept = nc.drop_near_copies(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "one more of these"), (1, "a b c d"), (1, "quite another text")]
