@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from placestats.llm import jobs, toxicity
-from placestats.llm.contamination import find_benchmarks
+from placestats.llm.contamination import drop_benchmarks
 from placestats.llm.near_copies import drop_near_copies
 from placestats.llm.repeats import remove_repeats
 from placestats.llm.tokens import encode_pieces
@@ -35,8 +35,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = find_benchmarks(docs, jobs.read(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return drop_benchmarks(docs, jobs.read(spark, folder, "benchmark"))
 
 
 def with_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

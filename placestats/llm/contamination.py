@@ -175,6 +175,16 @@ def _search(finders: list) -> Callable:
     return run
 
 
+def _without(finders: list, text: str) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text, _SLICE_BYTES):
+            clean = np.ones(batch.num_rows, bool)
+            clean[[t for t, _, _ in _found(finders, batch.column(text))]] = False
+            yield batch.filter(pa.array(clean))
+
+    return run
+
+
 def _blocks(benchmark: DataFrame, item: str, item_text: str) -> Iterator[list[tuple[Index | ShortItems, list]]]:
     """Finders of the items, in blocks of bounded size."""
     items = benchmark.select(F.col(item).cast("long").alias("item"), F.col(item_text).alias("text")).where(
@@ -204,3 +214,12 @@ def find_benchmarks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
     passes = [texts.mapInArrow(_search(finders), schema) for finders in _blocks(benchmark, item, item_text)]
     found = reduce(DataFrame.unionByName, passes) if passes else docs.sparkSession.createDataFrame([], schema)
     return found.select(F.col("id").alias(id), F.col("item").alias("item_id"), "edits")
+
+
+def drop_benchmarks(docs: DataFrame, benchmark: DataFrame, text: str = "text",
+                    item: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose own text contains no benchmark item, as
+    :func:`find_benchmarks` finds them, whatever their ids."""
+    for finders in _blocks(benchmark, item, item_text):
+        docs = docs.mapInArrow(_without(finders, text), docs.schema)
+    return docs

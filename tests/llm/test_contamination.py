@@ -54,3 +54,10 @@ def test_short_items(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
     assert sorted(map(tuple, cn.find_benchmarks(docs, benchmark).collect())) == [(0, 0, 0), (1, 1, 0), (3, 2, 0), (3, 3, 0)]
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    item = "how many bones does a grown horse have in all of its legs"
+    docs = spark.createDataFrame([(None, "x " + item), (None, "clean"), (1, item), (1, "clean too")], "doc_id int, text string")
+    kept = cn.drop_benchmarks(docs, spark.createDataFrame([(1, item)], "item_id int, text string"))
+    assert sorted(r.text for r in kept.collect()) == ["clean", "clean too"]
