@@ -35,8 +35,6 @@ STEM = 4
 PRIOR = 0.05
 # Least log-likelihood ratio (G squared) at which a term counts as toxic.
 LEAST_G2 = 20.0
-# Terms a model may hold; those with the highest ratio are kept.
-MAX_TERMS = 100_000
 # Evidence is counted in steps of this size, between the limits, to fit the curve.
 STEP, LIMITS = 0.25, (-20.0, 60.0)
 
@@ -159,8 +157,8 @@ def train(examples: DataFrame, text: str = "text", label: str = "toxic") -> Mode
     Copies of a text count once and rows without a label don't count, nor does
     a null text add words.  Without examples of both kinds the model has no
     terms and rates every text by the share of toxic examples (one half if
-    there are none).  Only counts per step of evidence and at most
-    ``MAX_TERMS`` terms reach the driver.
+    there are none).  Only counts per step of evidence and the
+    toxic terms reach the driver.
     """
     known = examples.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("toxic")
                             ).where("toxic in (0, 1)").distinct().checkpoint()
@@ -174,7 +172,7 @@ def train(examples: DataFrame, text: str = "text", label: str = "toxic") -> Mode
         part = lambda n, size: F.when(n > 0, n * F.log(n * total / (both * size))).otherwise(0.0)
         top = (counts.where(F.col("toxic") * n_other > F.col("other") * n_toxic)
                .withColumn("g2", 2 * (part(F.col("toxic"), n_toxic) + part(F.col("other"), n_other)))
-               .where(F.col("g2") >= LEAST_G2).orderBy(F.desc("g2"), "term").limit(MAX_TERMS).collect())
+               .where(F.col("g2") >= LEAST_G2).select("term", "toxic", "other").collect())
         share = lambda n, size, every: (n + PRIOR * every) / (size + PRIOR * total)
         ratio = lambda a, b: math.log(share(a, n_toxic, a + b) / share(b, n_other, a + b))
         model.terms = {r.term: ratio(r.toxic, r.other) for r in top}

@@ -49,3 +49,12 @@ def test_odd_rows(spark):
     nothing = toxicity.train(examples.limit(0))
     assert toxicity.score(docs, nothing).first().toxicity == 0.5
     assert toxicity.score(docs.limit(0), model).count() == 0
+
+
+def test_every_significant_term_has_a_score(spark):
+    # Made-up words: each toxic text has all of one kind, each other text all of the other.
+    letters = "abcdefghijklmnopqrs"
+    words = ["".join(letters[n // 19 ** i % 19] for i in range(4)) for n in range(101_000)]
+    rows = [(" ".join(words) + " x" * n, 1) for n in range(20)] + [("z" + " z".join(words) + " y" * n, 0) for n in range(20)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    assert all(model.terms.get(word, 0) > 0 for word in words)
