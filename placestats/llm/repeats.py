@@ -5,7 +5,7 @@ fixed anchors: every text is cut into blocks of half a window, so that each
 window contains exactly one whole block of its own text.  The blocks are
 probed with every rolling window of the same length, which finds the blocks
 that occur a second time at any alignment.  Only windows around such blocks
-are then compared in full, and the union of the repeated ones gives the
+are then compared, by 64-bit hashes, and the union of the repeated ones gives the
 maximal repeats.
 
 Hashes travel packed: a task sends one row per hash bucket with the distinct
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from placestats.llm.words import hash_windows, hash_words, slices, split_words, text_bytes, window_starts
 from placestats.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast
 
-# Bytes kept of a hash inside its bucket.
-HASH_BYTES = 6
+# Bytes kept of a hash inside its bucket: a block found by chance only costs
+# time, but the windows' hashes decide what is cut.
+BLOCK_BYTES, WINDOW_BYTES = 6, 8
 # Text bytes whose hashes one bucket takes on average.
 BUCKET_BYTES = 8 << 20
 
@@ -42,13 +43,13 @@ def _block(width: int) -> int:
     return (width + 1) // 2
 
 
-def _pack(hashes: np.ndarray) -> bytes:
-    return hashes.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+def _pack(hashes: np.ndarray, size: int) -> bytes:
+    return hashes.view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
-    wide[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
+def _unpack(data: bytes, size: int) -> np.ndarray:
+    wide = np.zeros((len(data) // size, 8), np.uint8)
+    wide[:, :size] = np.frombuffer(data, np.uint8).reshape(-1, size)
     return wide.view(np.uint64).ravel()
 
 
@@ -103,7 +104,7 @@ def _send(width: int, step: int, buckets: int, narrowed: bool) -> Callable:
                     continue
                 first = located[mine]
                 values = np.concatenate([distinct[mine][first], distinct[mine][~first]])
-                rows.append((i, task << 32 | number, _pack(values), at[mine][first].tobytes(), *extra))
+                rows.append((i, task << 32 | number, _pack(values, WINDOW_BYTES if narrowed else BLOCK_BYTES), at[mine][first].tobytes(), *extra))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), (
                     pa.int32(), pa.int64(), *[pa.binary()] * 5))],
@@ -112,20 +113,24 @@ def _send(width: int, step: int, buckets: int, narrowed: bool) -> Callable:
     return send
 
 
-def _meet(table: pa.Table) -> pa.Table:
+def _meet(size: int) -> Callable[[pa.Table], pa.Table]:
     """Of one bucket: the located windows whose hash another slice sent too."""
-    sent = [_unpack(x) for x in table["hashes"].to_pylist()]
-    every = np.sort(np.concatenate(sent))
-    twice = every[1:][every[1:] == every[:-1]]
-    found = []
-    for hashes, located, known in zip(sent, table["located"].to_pylist(), table["known"].to_pylist()):
-        at = np.frombuffer(located, np.uint32)
-        spot = np.searchsorted(twice, hashes[: len(at)])
-        hit = spot < len(twice)
-        hit[hit] = twice[spot[hit]] == hashes[: len(at)][hit]
-        found.append(at[hit].tobytes() + (known or b""))
-    return pa.table({"slice": table["slice"], "found": pa.array(found, pa.binary()),
-                     "keys": table["keys"], "bounds": table["bounds"]})
+
+    def meet(table: pa.Table) -> pa.Table:
+        sent = [_unpack(x, size) for x in table["hashes"].to_pylist()]
+        every = np.sort(np.concatenate(sent))
+        twice = every[1:][every[1:] == every[:-1]]
+        found = []
+        for hashes, located, known in zip(sent, table["located"].to_pylist(), table["known"].to_pylist()):
+            at = np.frombuffer(located, np.uint32)
+            spot = np.searchsorted(twice, hashes[: len(at)])
+            hit = spot < len(twice)
+            hit[hit] = twice[spot[hit]] == hashes[: len(at)][hit]
+            found.append(at[hit].tobytes() + (known or b""))
+        return pa.table({"slice": table["slice"], "found": pa.array(found, pa.binary()),
+                         "keys": table["keys"], "bounds": table["bounds"]})
+
+    return meet
 
 
 def _cover(width: int) -> Callable[[pa.Table], pa.Table]:
@@ -153,7 +158,7 @@ def _cover(width: int) -> Callable[[pa.Table], pa.Table]:
 def _find(texts: DataFrame, width: int, step: int, buckets: int, narrowed: bool = False) -> DataFrame:
     """(key, starts, ends): word ranges covered by located windows found elsewhere."""
     return (texts.mapInArrow(_send(width, step, buckets, narrowed), _SENT)
-            .groupBy("bucket").applyInArrow(_meet, _FOUND)
+            .groupBy("bucket").applyInArrow(_meet(WINDOW_BYTES if narrowed else BLOCK_BYTES), _FOUND)
             .where(F.col("keys").isNotNull() | (F.length("found") > 0))
             .groupBy("slice").applyInArrow(_cover(width), _COVERED)
             # Equal texts have equal ranges, so one row stands for all copies.

@@ -6,6 +6,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
+from placestats.llm import repeats
 from placestats.llm.repeats import remove_repeats
 
 
@@ -54,3 +58,15 @@ def test_repeat_within_one_text(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "text string, starts int")).count() == 0
+
+
+def test_windows_that_differ_in_the_upper_bytes_only_are_not_repeats():
+    def found(*hashes):
+        size, at = repeats.WINDOW_BYTES, np.zeros(1, np.uint32).tobytes()
+        table = pa.table({"slice": [0, 1], "hashes": [repeats._pack(np.array([h], np.uint64), size) for h in hashes],
+                          "located": [at, at], "known": pa.nulls(2, pa.binary()), "keys": pa.nulls(2, pa.binary()),
+                          "bounds": pa.nulls(2, pa.binary())})
+        return [bool(x) for x in repeats._meet(size)(table)["found"].to_pylist()]
+
+    assert found(77, 77) == [True, True]
+    assert found(77, 77 + (1 << 50)) == [False, False]
