@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placestats.llm.positions import number_rows
-from placestats.operators.joins import join_dimension
 
 # Levels from one stored level to the next.
 STEP = 10
@@ -86,8 +85,7 @@ def _store(leaves: DataFrame, path: str, step: int) -> DataFrame:
 def _as_leaves(rows: DataFrame) -> DataFrame:
     """(tree, width, position, hash, row) from (tree, key, hash, row)."""
     placed = number_rows(rows, "tree", spread=["key", "hash"], order=["key", "hash"])
-    width = placed.groupBy("tree").agg(F.count(F.lit(1)).alias("width"))
-    return join_dimension(placed, width, "tree").select("tree", "width", "position", "hash", "row")
+    return placed.select("tree", F.col("size").alias("width"), "position", "hash", "row")
 
 
 def write_manifest(rows: DataFrame, path: str, group: str, key: str, digest: str = "digest",

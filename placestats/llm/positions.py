@@ -11,11 +11,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placestats.operators.joins import join_dimension
 from placestats.session import scratch_path
 
 
@@ -40,17 +40,21 @@ def _count_up(group: str) -> Callable:
     return run
 
 
-def number_rows(rows: DataFrame, group: str, spread: list, order: list) -> DataFrame:
-    """``rows`` with ``position``, counted from 0 within each ``group``.
+def number_rows(rows: DataFrame, group: str, spread: list, order: list, kept: list | None = None) -> DataFrame:
+    """``rows`` with ``position``, counted from 0 within each ``group``, and the
+    group's ``size``.
 
     ``group`` must not be null.  Rows are dealt to partitions by the group and
     ``spread`` and sorted by the group and ``order``, of which ``spread`` must be
-    a coarser form.  The sorted rows are written to the shared folder once, so
+    a coarser form.  Columns other than the group and those in ``kept`` (default:
+    all) go after sorting.  What is left is written to the shared folder once, so
     that positions stay as they are when tasks are repeated.
     """
     spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "numbered")
     ordered = rows.repartitionByRange(group, *spread).sortWithinPartitions(group, *order)
-    kind = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    if kept is not None:
+        ordered = ordered.select(group, *kept)
+    kind = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema)
     ordered.mapInArrow(_count_up(group), f"{kind}, part long, position long").write.parquet(path)
     numbered = spark.read.parquet(path)
     runs = numbered.groupBy(group, "part").agg((F.max("position") + 1).alias("n"))
@@ -58,5 +62,6 @@ def number_rows(rows: DataFrame, group: str, spread: list, order: list) -> DataF
     earlier = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # At most two rows for each border between partitions.
     shift = runs.join(F.broadcast(split), group).select(group, "part", F.sum("n").over(earlier).alias("before"))
-    return numbered.join(F.broadcast(shift), [group, "part"], "left").select(
-        *rows.columns, (F.col("position") + F.coalesce("before", F.lit(0))).alias("position"))
+    placed = numbered.join(F.broadcast(shift), [group, "part"], "left").select(
+        *ordered.columns, (F.col("position") + F.coalesce("before", F.lit(0))).alias("position"))
+    return join_dimension(placed, runs.groupBy(group).agg(F.sum("n").alias("size")), group)
