@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placestats.llm import quality, toxicity
+from placestats.llm import attention, quality, toxicity
 from placestats.llm.contamination import find_benchmarks
 from placestats.llm.counts import count_tokens
 from placestats.llm.id_files import read_ids, write_ids
@@ -40,9 +40,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return marked.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def held_out() -> Column:
-    """One document in five, by its id, on which no classifier is trained."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+def held_out(folds: int = 5, fold: int = 0) -> Column:
+    """One document in five (or ``folds``), by its id, on which no classifier is trained."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
 def toxicity_model(docs: DataFrame, folder: str) -> toxicity.Model:
@@ -107,6 +107,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
                         (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
 
 
+def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability that it is good, judged by the passages that
+    a network trained on other documents pays attention to."""
+    docs, apart = read(spark, folder, "documents").select("doc_id", "text"), held_out(4, 2)
+    labels = read(spark, folder, "labels").where(~apart & F.col("quality").isNotNull())
+    sample = labels.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(attention.SAMPLE)
+    rated = attention.rate(docs, attention.train(docs.join(F.broadcast(sample), "doc_id")))
+    return rated.select("doc_id", apart.alias("held_out"), F.col("quality").alias("score"),
+                        (F.col("quality") >= 0.7).cast("int").alias("predicted"), "attention")
+
+
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document contains, with its edits."""
     return find_benchmarks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
