@@ -129,8 +129,9 @@ def sum_subtrees(tree: DataFrame, passes: DataFrame, small: int = SMALL) -> Data
     top, here = ["top", "top_depth"], ["node", "depth"]
     got = [F.lit(0).cast("long").alias(f"{c}_got") for c in ("leaves", "saved")]
     root = tree.where("depth = 0").agg(F.min("node")).first()[0]
-    live = tree.select(*here, "parent", "n_convs", "weight", "leaves", "saved", *got, F.lit(root).cast("long").alias("top"),
-                       F.lit(0).cast("long").alias("top_depth"))
+    # Written, so that the planner sees a column to join by and not one constant.
+    live = _saved(tree.select(*here, "parent", "n_convs", "weight", "leaves", "saved", *got, F.lit(root).cast("long").alias("top"),
+                              F.lit(0).cast("long").alias("top_depth")), "parts")
     calm = []
     while True:
         large = live.where((F.col("node") == F.col("top")) & (F.col("depth") == F.col("top_depth"))
