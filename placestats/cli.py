@@ -3,9 +3,11 @@
     placestats list
     placestats run popular_localities_report /data/tables /out/report_a
     placestats reports /in/places /in/photos /out/reports
+    placestats stage counts /saved/join /out/counts
     placestats run locality_visitors_report /data/tables /out/b --format tsv --master local[8]
 
-A run reads the tables from the given folder and writes the job's result to
+A stage is one step of the popular localities report, run on text that earlier
+steps saved (see ``placestats.plans.stages``).  A run reads the tables from the given folder and writes the job's result to
 the output path as Parquet (default) or tab-separated text.  Cluster settings
 (``spark.sql.shuffle.partitions``, ``spark.checkpoint.dir``, ...) come from
 ``--conf key=value`` or the usual ``spark-submit`` configuration.
@@ -17,6 +19,7 @@ import argparse
 
 from placestats.plans.catalog import JOBS
 from placestats.plans.reports import report_text, reports_from_text
+from placestats.plans.stages import STAGES
 from placestats.session import build_session
 from placestats.sources.sinks import write_tsv
 
@@ -38,7 +41,15 @@ def main(argv: list[str] | None = None) -> None:
     both.add_argument("output", help="folder for popular_localities and locality_visitors")
     both.add_argument("--master", default=None)
     both.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    stage = sub.add_parser("stage", help="run one stage of the popular localities report on saved text")
+    stage.add_argument("stage", choices=list(STAGES))
+    stage.add_argument("folders", nargs="+", metavar="FOLDER", help="; ".join(
+        f"{name}: {' '.join(inputs)} OUTPUT" for name, (inputs, _) in STAGES.items()))
+    stage.add_argument("--master", default=None)
+    stage.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     args = parser.parse_args(argv)
+    if args.command == "stage" and len(args.folders) != len(STAGES[args.stage][0]) + 1:
+        parser.error(f"{args.stage} takes the folders {' '.join(STAGES[args.stage][0])} OUTPUT")
 
     if args.command == "list":
         for name in sorted(JOBS):
@@ -50,6 +61,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "reports":
         reports_from_text(spark, args.places, args.photos, args.output)
         return
+    if args.command == "stage":
+        STAGES[args.stage][1](spark, *args.folders)
+        return
     result = JOBS[args.job](spark, args.tables)
     if args.format == "tsv":
         write_tsv(result, args.output, report_text(result))

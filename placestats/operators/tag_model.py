@@ -176,9 +176,12 @@ def tag_locality_classifier(photos: DataFrame, places: DataFrame, folds: int = F
 def locality_classifier_report(photos: DataFrame, places: DataFrame, folds: int = FOLDS,
                                min_photos: int = 2) -> DataFrame:
     """How well the tags' votes find each locality (by name): its photos, the
-    photos predicted as it, and the precision and recall that follow."""
+    photos predicted as it, and the precision and recall that follow.  Photos
+    without a tag that votes have no prediction."""
     guesses = cross_validated_predictions(labelled_photos(photos, places, label="locality"), folds, min_photos)
-    one, none, hit = F.lit(1), F.lit(0), F.col("correct").cast("int")
+    guesses = guesses.withColumn("predicted_locality", F.when(F.col("voting_tags") > 0, F.col("predicted_locality")))
+    one, none = F.lit(1), F.lit(0)
+    hit = F.coalesce(F.col("predicted_locality") == F.col("locality_url"), F.lit(False)).cast("int")
     # Each photo counts once for its own locality and once for the predicted one.
     sides = F.array(F.struct(F.col("locality_url").alias("locality"), one.alias("own"), none.alias("as"), hit.alias("hit")),
                     F.struct(F.col("predicted_locality").alias("locality"), none.alias("own"), one.alias("as"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placestats.operators import feeds
 from placestats.operators import saved_stages as ss
-from placestats.plans import reports
+from placestats.plans import reports, stages
 from placestats.session import scratch_path
 from placestats.sources import saved
 from placestats.sources.lines import (
@@ -106,6 +106,15 @@ def saved_place_users_report(spark: SparkSession, folder: str,
     return ss.saved_place_users_report(read_saved_stages(spark, folder), stage_dir)
 
 
+def popular_localities_by_stage(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Run report A as saved text stages and return the lines of its join, counts
+    and top tags.  The stages and the report go to ``store`` (default: a new
+    folder beside the checkpoints)."""
+    store = store or scratch_path(spark, "stages")
+    stages.run_stages(read_photos(spark, folder), read_places(spark, folder), store)
+    return stages.saved_lines(spark, store)
+
+
 # Feed merges and monitoring -------------------------------------------------
 
 def photo_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from placestats.operators import tags as tg
 from placestats.operators import visitors as vs
 from placestats import cli
 from placestats.plans import reports
+from placestats.plans.stages import STAGES
 from placestats.sources.lines import read_photo_text, read_place_text
 from placestats.sources.schemas import PHOTOS, PLACES
 
@@ -113,6 +114,18 @@ def test_command_line_writes_both_reports_from_text(spark, scratch, monkeypatch)
         assert sorted(_read_report(scratch / name)) == sorted(expected)
 
 
+def test_command_line_runs_single_stages_on_saved_text(spark, scratch, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master, conf: spark)
+    _write_lines(scratch / "places", PLACE_ROWS), _write_lines(scratch / "photos", PHOTO_ROWS)
+    for stage, (inputs, _) in STAGES.items():
+        cli.main(["stage", stage, *[str(scratch / i) for i in inputs], str(scratch / stage)])
+    assert _read_report(scratch / "report") == REPORT_A
+    counts = [line.split("\t") for line in _read_report(scratch / "sorted")]
+    assert counts == sorted(counts, key=lambda c: (-int(c[1]), c[0])) and len(counts) >= len(REPORT_A)
+    with pytest.raises(SystemExit):
+        cli.main(["stage", "report", str(scratch / "counts"), str(scratch / "again")])
+
+
 def test_golden_intermediate_counts(golden):
     photos, places = golden
     dim = pl.place_dimension(places)

@@ -35,15 +35,17 @@ def test_hotspots_join_touching_cells_and_keep_those_without_tags(spark):
         (1000, 2000, 4, (("sun", 6), ("Sea", 2))), (-500, -18000, 2, ()), (-500, 17999, 2, ())}
 
 
-def test_classifier_report_counts_the_predictions(spark, data_dir):
-    folder = str(data_dir / "sf0.001")
-    photos, places = read_photos(spark, folder), read_places(spark, folder)
-    report = tag_model.locality_classifier_report(photos, places).collect()
-    examples = tag_model.labelled_photos(photos, places, label="locality")
-    guesses = tag_model.cross_validated_predictions(examples).collect()
-    assert {r.locality: r.support for r in report} == Counter(g.locality_url for g in guesses)
-    assert sum(r.predicted_count for r in report) == len(guesses)
-    assert sum(r.correct_count for r in report) == sum(g.correct for g in guesses) > max(r.support for r in report)
+def test_classifier_report_counts_the_predictions(spark):
+    # Every photo is tested on photos of other ids, of which enough share its tag.
+    places = spark.createDataFrame([(p, 1, 1.0, 1.0, p, "7", f"/C/R/{p}") for p in "abc"], PLACES)
+    tags = [("a", "sea")] * 40 + [("b", "hill")] * 30 + [("b", "sea")] * 10 + [("a", "")] * 5 + [("c", "once")]
+    photos = spark.createDataFrame([(str(i), "me", t, "2010-01-01", p, None) for i, (p, t) in enumerate(tags)], PHOTOS)
+    report = tag_model.locality_classifier_report(photos, places)
+    # Photos without a tag, or with one nobody else uses, have no prediction.
+    assert {tuple(r) for r in report.select("locality", "support", "predicted_count", "correct_count").collect()} == {
+        ("a", 45, 50, 40), ("b", 40, 30, 30), ("c", 1, 0, 0)}
+    assert {r.locality: (r.precision, r.recall) for r in report.collect()} == {
+        "a": (0.8, 40 / 45), "b": (1.0, 0.75), "c": (None, 0.0)}
 
 
 def test_a_delivery_taken_twice_changes_nothing(spark, data_dir, scratch):
