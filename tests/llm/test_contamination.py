@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import random
+import time
+
+import numpy as np
 
 from placestats.llm import contamination as cn
 
 
 def distance(item, text):
-    """Fewest edits to any part of the text, cell by cell."""
-    row = [0] * (len(text) + 1)
-    for i, a in enumerate(item, 1):
-        new = [i]
+    """Fewest edits to any run of whole words and marks of the text, cell by cell."""
+    inner = lambda b: b > 127 or chr(b).isalnum()
+    edge = [not (0 < i < len(text) and inner(text[i - 1]) and inner(text[i])) for i in range(len(text) + 1)]
+    row = [0 if e else 10 ** 6 for e in edge]
+    for a in item:
+        new = [row[0] + 1]
         for j, b in enumerate(text, 1):
             new.append(min(row[j - 1] + (a != b), row[j] + 1, new[j - 1] + 1))
         row = new
-    return min(row)
+    return min(n for n, e in zip(row, edge) if e)
 
 
 def test_finds_every_item_within_budget(spark):
@@ -56,6 +61,40 @@ def test_short_items(spark):
     assert sorted(map(tuple, cn.find_benchmarks(docs, benchmark).collect())) == [(0, 0, 0), (1, 1, 0), (3, 2, 0), (3, 3, 0)]
 
 
+def test_items_are_whole_words_at_any_length(spark):
+    docs = spark.createDataFrame([("a", "what is lovely"), ("b", "So: what is love? what is love")], "doc_id string, text string")
+    benchmark = spark.createDataFrame([("love", "What is love"), ("love", "What is love"), ("2nd", "what is love")], "item_id string, text string")
+    assert sorted(map(tuple, cn.find_benchmarks(docs, benchmark).collect())) == [("b", "2nd", 0), ("b", "love", 0)]
+
+
+def test_shared_preambles_cost_little():
+    rng = random.Random(3)
+    ask = lambda: " ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(5)) for _ in range(rng.choice([6, 12])))
+    preamble = "read the passage below with care and then answer the question: "
+    items = [(preamble + ask()).encode() for _ in range(10_000)]
+    index = cn.Index(items)
+    text = b"some words first. " + preamble.encode() + b"but nothing that is asked anywhere follows here. "
+    data = np.frombuffer(text * 20 + items[7] + b" ", np.uint8)
+    start = time.process_time()
+    assert index.found(data, np.array([0, len(data)])) == {(0, 7): 0}
+    # Two hundred thousand pairs of a place and an item; aligning each took minutes.
+    assert time.process_time() - start < 10
+
+
+def test_items_that_differ_little_are_all_found():
+    items = [f"what is the sum of {a} and {b} when both are counted twice".encode() for a in range(10, 40) for b in range(10, 40)]
+    data = np.frombuffer(b"x " * 50_000 + items[0] + b" ", np.uint8)
+    found = cn.Index(items).found(data, np.array([0, len(data)]))
+    assert found == {(0, i): n for i, item in enumerate(items) if (n := distance(item, items[0])) <= cn.budget(len(item))}
+    assert len(found) > 50
+
+
+def test_short_items_drop_no_documents(spark):
+    docs = spark.createDataFrame([(1, "yes it is"), (2, "name the longest river of europe")], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "Name the longest river")], "item_id int, text string")
+    assert [r.doc_id for r in cn.drop_benchmarks(docs, benchmark).collect()] == [1]
+
+
 def test_rows_are_judged_by_their_own_text(spark):
     item = "how many bones does a grown horse have in all of its legs"
     docs = spark.createDataFrame([(None, "x " + item), (None, "clean"), (1, item), (1, "clean too")], "doc_id int, text string")
