@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placestats.operators import feeds
+from placestats.operators import asof, feeds
 from placestats.operators import saved_stages as ss
 from placestats.plans import reports, stages
 from placestats.session import scratch_path
@@ -132,6 +132,12 @@ def place_name_history(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.place_name_history(read_places(spark, folder), read_place_feed(spark, folder))
 
 
+def arrived_photos_with_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving photo records with the name and URL their place had at that moment."""
+    return asof.arrived_photos_with_place(read_photo_feed(spark, folder), read_places(spark, folder),
+                                          read_place_feed(spark, folder))
+
+
 def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Ingestion monitor per delivered photo file."""
     return feeds.feed_file_summary(read_photo_feed(spark, folder), read_photos(spark, folder))
