@@ -3,10 +3,13 @@ holding the tables and returns a lazy DataFrame."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from placestats.operators import activity as act
 from placestats.operators import approx as ap
+from placestats.operators import day_summaries
 from placestats.operators import graphs as gr
 from placestats.operators import hotspots as hs
 from placestats.operators import quality as qa
@@ -288,3 +291,12 @@ def photo_analysis_table(spark: SparkSession, folder: str, table: str | None = N
     ``table`` (default: a new folder beside the checkpoints)."""
     rows = act.photo_analysis_table(read_photos(spark, folder), read_places(spark, folder))
     return replace_table(rows, table or scratch_path(spark, "photo-analysis"), ("year",))
+
+
+def locality_visitors_between_dates(spark: SparkSession, folder: str, first_day: date = date(2008, 3, 15),
+                                    last_day: date = date(2010, 8, 20), store: str | None = None) -> DataFrame:
+    """Distinct photographers per locality URL from ``first_day`` to ``last_day``,
+    from daily summaries, which are first stored in the new folder ``store``."""
+    store = store or scratch_path(spark, "day-summaries")
+    day_summaries.store_days(read_photos(spark, folder), read_places(spark, folder), store, "first")
+    return day_summaries.visitors_between(spark, store, first_day, last_day)

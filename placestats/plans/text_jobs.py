@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placestats.operators import asof, feeds
+from placestats.operators import asof, erasure, feeds
 from placestats.operators import saved_stages as ss
 from placestats.plans import reports, stages
 from placestats.session import scratch_path
@@ -138,6 +138,16 @@ def arrived_photos_with_place(spark: SparkSession, folder: str) -> DataFrame:
                                           read_place_feed(spark, folder))
 
 
+def erase_photographer(spark: SparkSession, folder: str, owner: str | None = None, store: str | None = None) -> DataFrame:
+    """Remove a photographer (default: the one with most delivered records) from
+    the photos, the delivered lines and the saved user sets.  The cleaned tables
+    go to ``store`` (default: a new folder beside the checkpoints)."""
+    feed = read_photo_feed(spark, folder)
+    owner = owner or erasure.most_delivered_owner(feed) or "nobody"
+    return erasure.erase_photographer(read_photos(spark, folder), feed, read_saved_stages(spark, folder), owner,
+                                      store or scratch_path(spark, "erased"))
+
+
 def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Ingestion monitor per delivered photo file."""
     return feeds.feed_file_summary(read_photo_feed(spark, folder), read_photos(spark, folder))
