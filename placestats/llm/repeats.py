@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placestats.llm.words import hash_windows, hash_words, slices, split_words, text_bytes, window_starts
+from placestats.llm.words import SLICE_BYTES, hash_windows, hash_words, slices, split_words, text_bytes, window_starts
 from placestats.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast
 
 # Bytes kept of a hash inside its bucket: a block found by chance only costs
@@ -32,6 +32,9 @@ from placestats.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast
 BLOCK_BYTES, WINDOW_BYTES = 6, 8
 # Text bytes whose hashes one bucket takes on average.
 BUCKET_BYTES = 8 << 20
+# Slices and buckets grow by their first size for every so many bytes of input,
+# up to four times, as rows from a slice to a bucket get short with many buckets.
+GROWTH_BYTES = 1 << 38
 
 _SENT = "bucket int, slice long, hashes binary, located binary, known binary, keys binary, bounds binary"
 _FOUND = "slice long, found binary, keys binary, bounds binary"
@@ -53,6 +56,12 @@ def _unpack(data: bytes, size: int) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
+def _binary(data: bytes, cuts: np.ndarray) -> pa.Array:
+    """``data`` in pieces, cut in proportion to ``cuts``, the last of which is its end."""
+    offsets = (cuts * (len(data) // max(int(cuts[-1]), 1))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def _covered_words(batch: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
     """Whether each word of a slice lies in its text's ranges (no ranges: none)."""
     change = np.zeros(bounds[-1] + 1, np.int32)
@@ -63,16 +72,23 @@ def _covered_words(batch: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _send(width: int, step: int, buckets: int, narrowed: bool) -> Callable:
-    """Task that sends the hashes of all windows and locates every ``step``-th.
+def _growth(size: int) -> int:
+    return min(4, 1 + size // GROWTH_BYTES)
+
+
+def _send(width: int, step: int, size: int, narrowed: bool) -> Callable:
+    """Task that sends the hashes of all windows and locates every ``step``-th,
+    for ``size`` bytes of texts.
 
     With ``narrowed`` only windows count whose aligned block is covered by the
     text's ranges.
     """
 
+    buckets = 1 + size // (BUCKET_BYTES * _growth(size))
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for number, batch in enumerate(slices(batches, "text")):
+        for number, batch in enumerate(slices(batches, "text", SLICE_BYTES * _growth(size))):
             words = split_words(batch.column("text"))
             starts = window_starts(words.bounds, width)
             place = starts - np.repeat(words.bounds[:-1], np.diff(words.bounds))[starts]
@@ -93,21 +109,24 @@ def _send(width: int, step: int, buckets: int, narrowed: bool) -> Callable:
             at = starts[order[new]].astype(np.uint32)
             bucket = ((distinct >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
             cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
-            rows = []
-            for i in range(buckets):
-                mine = slice(cuts[i], cuts[i + 1])
-                if i == number % buckets:
-                    extra = known.tobytes(), b"".join(batch.column("key").to_pylist()), words.bounds.tobytes()
-                elif cuts[i] < cuts[i + 1]:
-                    extra = None, None, None
-                else:
-                    continue
-                first = located[mine]
-                values = np.concatenate([distinct[mine][first], distinct[mine][~first]])
-                rows.append((i, task << 32 | number, _pack(values, WINDOW_BYTES if narrowed else BLOCK_BYTES), at[mine][first].tobytes(), *extra))
+            # One row for each bucket with hashes, located ones first, and for one
+            # more bucket, which takes what the slice needs to get back.
+            home = number % buckets
+            filled = np.union1d(np.flatnonzero(np.diff(cuts)), home)
+            before, index = np.append(0, np.cumsum(located)), np.arange(len(distinct))
+            size_of = np.diff(cuts)
+            start = np.repeat(cuts[:-1], size_of)
+            earlier = before[:-1] - before[start]
+            place = np.where(located, start + earlier, index + np.repeat(np.diff(before[cuts]), size_of) - earlier)
+            first = np.empty_like(index)
+            first[place] = index
+            cuts = np.append(cuts[filled], len(distinct))
+            extra = known.tobytes(), b"".join(batch.column("key").to_pylist()), words.bounds.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), (
-                    pa.int32(), pa.int64(), *[pa.binary()] * 5))],
+                [pa.array(filled, pa.int32()), pa.array(np.full(len(filled), task << 32 | number)),
+                 _binary(_pack(distinct[first], WINDOW_BYTES if narrowed else BLOCK_BYTES), cuts),
+                 _binary(at[located].tobytes(), before[cuts]),
+                 *[pa.array([x if i == home else None for i in filled.tolist()], pa.binary()) for x in extra]],
                 ["bucket", "slice", "hashes", "located", "known", "keys", "bounds"])
 
     return send
@@ -155,9 +174,9 @@ def _cover(width: int) -> Callable[[pa.Table], pa.Table]:
     return cover
 
 
-def _find(texts: DataFrame, width: int, step: int, buckets: int, narrowed: bool = False) -> DataFrame:
+def _find(texts: DataFrame, width: int, step: int, size: int, narrowed: bool = False) -> DataFrame:
     """(key, starts, ends): word ranges covered by located windows found elsewhere."""
-    return (texts.mapInArrow(_send(width, step, buckets, narrowed), _SENT)
+    return (texts.mapInArrow(_send(width, step, size, narrowed), _SENT)
             .groupBy("bucket").applyInArrow(_meet(WINDOW_BYTES if narrowed else BLOCK_BYTES), _FOUND)
             .where(F.col("keys").isNotNull() | (F.length("found") > 0))
             .groupBy("slice").applyInArrow(_cover(width), _COVERED)
@@ -211,10 +230,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", width: int = 35,
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
     texts = docs.select(F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))).alias("key"), F.col(text).alias("text"))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
     block = _block(width)
-    anchors = _find(texts, block, block, buckets).checkpoint()
-    repeats = _find(_with_ranges(texts, anchors, "inner", broadcast_limit), width, 1, buckets, True).checkpoint()
+    anchors = _find(texts, block, block, size).checkpoint()
+    repeats = _find(_with_ranges(texts, anchors, "inner", broadcast_limit), width, 1, size, True).checkpoint()
     rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), F.col(text).alias("text"),
                        F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))).alias("key"))
     cut = _with_ranges(rows, repeats, "left", broadcast_limit).drop("key")
