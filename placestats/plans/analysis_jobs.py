@@ -12,6 +12,7 @@ from placestats.operators import approx as ap
 from placestats.operators import day_summaries
 from placestats.operators import graphs as gr
 from placestats.operators import hotspots as hs
+from placestats.operators import neighbours
 from placestats.operators import quality as qa
 from placestats.operators import tag_model as tm
 from placestats.operators import travel
@@ -300,3 +301,8 @@ def locality_visitors_between_dates(spark: SparkSession, folder: str, first_day:
     store = store or scratch_path(spark, "day-summaries")
     day_summaries.store_days(read_photos(spark, folder), read_places(spark, folder), store, "first")
     return day_summaries.visitors_between(spark, store, first_day, last_day)
+
+
+def nearest_localities(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest other localities of each locality and their distance."""
+    return neighbours.nearest_localities(read_places(spark, folder), k)

@@ -138,6 +138,14 @@ def arrived_photos_with_place(spark: SparkSession, folder: str) -> DataFrame:
                                           read_place_feed(spark, folder))
 
 
+def popular_localities_from_changes(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Report A after a photo delivery, from the changed photos and the counts
+    kept in ``store`` (default: a new folder beside the checkpoints)."""
+    return reports.popular_localities_from_changes(
+        read_photos(spark, folder), read_places(spark, folder), read_photo_feed(spark, folder),
+        store or scratch_path(spark, "report-counts"))
+
+
 def erase_photographer(spark: SparkSession, folder: str, owner: str | None = None, store: str | None = None) -> DataFrame:
     """Remove a photographer (default: the one with most delivered records) from
     the photos, the delivered lines and the saved user sets.  The cleaned tables

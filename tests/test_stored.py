@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -10,9 +11,14 @@ from pyspark.sql import functions as F
 from placestats.functions.dates import calendar_date
 from placestats.operators import day_summaries, erasure
 from placestats.operators.activity import placed_photos
+from placestats.operators.feeds import photo_feed_upsert
+from placestats.operators.places import place_dimension
+from placestats.operators.tags import locality_counts_and_tags
+from placestats.plans import reports
+from placestats.sources.lines import line_rejects
 from placestats.sources.schemas import FEED, PHOTOS, SAVED_STAGES
-from placestats.sources.snapshots import read_newest
-from placestats.sources.tables import read_photos, read_places
+from placestats.sources.snapshots import read_newest, read_newest_tables
+from placestats.sources.tables import read_photo_feed, read_photos, read_places
 
 
 def test_day_summaries_answer_any_range(spark, data_dir, scratch):
@@ -33,6 +39,21 @@ def test_day_summaries_answer_any_range(spark, data_dir, scratch):
         assert all(found[u].photo_count == n and abs(found[u].user_estimate - users) <= 0.05 * users for u, n, users in exact)
 
 
+def test_report_follows_changed_photos(spark, data_dir, scratch):
+    folder = str(data_dir / "sf0.001")
+    photos, places, feed = read_photos(spark, folder), read_places(spark, folder), read_photo_feed(spark, folder)
+    late = F.xxhash64("line") % 3 == 0
+    expected = reports.popular_localities(photo_feed_upsert(photos, feed), places).collect()
+    # Deliveries come in any order and more than once.
+    for part, same in ((feed.where(late), False), (feed.where(~late), True), (feed.where(late), True), (feed.limit(0), True)):
+        found = reports.popular_localities_from_changes(photos, places, part, f"{scratch}/report").collect()
+        assert (found == expected) is same
+    tables = read_newest_tables(spark, f"{scratch}/report", ["counts", "rejects"])
+    assert Counter(tables["rejects"].collect()) == Counter(line_rejects(feed, "photo", 5).collect())
+    whole = locality_counts_and_tags(photo_feed_upsert(photos, feed), place_dimension(places))
+    assert Counter(tables["counts"].collect()) == Counter(whole.collect())
+
+
 def test_erased_photographer_is_gone_everywhere(spark, scratch):
     photos = spark.createDataFrame([("1", o, "", "2010", "p", None) for o in ("ann", " ann ", "Ann", "ann b", None)], PHOTOS)
     lines = ["1\tann\tt\td\tp", "2\t ann", "3\tbob\tann\td\tp", "ann", ""]
