@@ -14,6 +14,7 @@ from placestats.operators import graphs as gr
 from placestats.operators import hotspots as hs
 from placestats.operators import neighbours
 from placestats.operators import quality as qa
+from placestats.operators import regions, routes
 from placestats.operators import tag_model as tm
 from placestats.operators import travel
 from placestats.operators.places import place_dimension
@@ -306,3 +307,14 @@ def locality_visitors_between_dates(spark: SparkSession, folder: str, first_day:
 def nearest_localities(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` nearest other localities of each locality and their distance."""
     return neighbours.nearest_localities(read_places(spark, folder), k)
+
+
+def frequent_routes(spark: SparkSession, folder: str, max_days: int = 7, min_users: int = 2) -> DataFrame:
+    """Routes through three or more localities that several photographers travelled."""
+    return routes.frequent_routes(read_photos(spark, folder), read_places(spark, folder), max_days, min_users)
+
+
+def travel_regions(spark: SparkSession, folder: str, min_shared: int = 3) -> DataFrame:
+    """Localities divided into regions that share more photographers than the rest."""
+    visits = photo_visits(read_photos(spark, folder), place_dimension(read_places(spark, folder)))
+    return regions.travel_regions(visits, min_shared)
