@@ -15,6 +15,7 @@ from placestats.operators import hotspots as hs
 from placestats.operators import neighbours
 from placestats.operators import quality as qa
 from placestats.operators import regions, routes
+from placestats.operators import suggestions
 from placestats.operators import tag_model as tm
 from placestats.operators import travel
 from placestats.operators.places import place_dimension
@@ -318,3 +319,15 @@ def travel_regions(spark: SparkSession, folder: str, min_shared: int = 3) -> Dat
     """Localities divided into regions that share more photographers than the rest."""
     visits = photo_visits(read_photos(spark, folder), place_dimension(read_places(spark, folder)))
     return regions.travel_regions(visits, min_shared)
+
+
+def locality_suggestions(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Localities that each photographer doesn't know but similar ones do."""
+    return suggestions.suggest(suggestions.known_localities(read_photos(spark, folder), read_places(spark, folder)), k)
+
+
+def locality_suggestion_hits(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """How often suggestions name a locality that was hidden from the model, and
+    how often the most photographed localities do."""
+    known = suggestions.known_localities(read_photos(spark, folder), read_places(spark, folder))
+    return suggestions.measure_suggestions(known, k)
