@@ -79,34 +79,43 @@ def locality_monthly_photo_counts(photos: DataFrame, places: DataFrame) -> DataF
     counts = (j.withColumn("month", F.trunc(calendar_date("date_taken"), "month"))
                .where(F.col("month").isNotNull())
                .groupBy("locality", "month").agg(F.count(F.lit(1)).alias("photo_count")))
-    spans = counts.groupBy("locality").agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
-    months = spans.select("locality", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH")))
-                          .alias("month"))
-    return (months.join(counts, ["locality", "month"], "left")
-                  .select("locality", "month", F.coalesce("photo_count", F.lit(0)).cast("bigint")
+    # Every month is followed by the empty ones up to the next with photos.
+    following = F.lead("month").over(Window.partitionBy("locality").orderBy("month"))
+    last = F.coalesce(F.add_months(following, -1), F.col("month"))
+    return (counts.withColumn("_last", last).select("locality", "month", "photo_count", F.explode(
+                F.sequence("month", "_last", F.expr("INTERVAL 1 MONTH"))).alias("_each"))
+                  .select("locality", F.col("_each").alias("month"),
+                          F.when(F.col("_each") == F.col("month"), F.col("photo_count")).otherwise(0).cast("bigint")
                           .alias("photo_count")))
 
 
-def tag_year_counts(photos: DataFrame) -> DataFrame:
-    """(tag, year, tag_count, photo_count) over all photos with a real year.
+def _tag_years(photos: DataFrame) -> DataFrame:
+    """(tag, year, tag_count, photo_count), with a null tag for years whose photos
+    may have none.
+
+    A photo's tags are sorted, so that the first of several equal ones is known by
+    its neighbour; it counts the photo."""
+    tags = F.array_sort(tag_list("tags"))
+    marked = F.transform(tags, lambda t, i: F.struct(t.alias("tag"), ((i == 0) | (t != F.get(tags, i - 1))).alias("first")))
+    return (photos.select(calendar_year("date_taken").alias("year"), F.explode(
+                F.concat(marked, F.array(F.struct(F.lit(None).cast("string").alias("tag"), F.lit(True).alias("first"))))).alias("t"))
+                  .where(F.col("year").isNotNull()).groupBy("t.tag", "year")
+                  .agg(F.count(F.lit(1)).alias("tag_count"), F.count(F.when(F.col("t.first"), 1)).alias("photo_count")))
 
-    Each photo row contributes its distinct tags once, with the number of
-    times each occurs, so one aggregation gives both counts.
-    """
-    rows = (photos.select(tag_list("tags").alias("_tags"), calendar_year("date_taken").alias("year"))
-                  .where(F.col("year").isNotNull()))
-    per_row = rows.select("year", "_tags", F.explode_outer(F.array_distinct("_tags")).alias("tag")) \
-                  .where(F.col("tag").isNotNull()) \
-                  .select("year", "tag", F.size(F.filter("_tags", lambda t: t == F.col("tag"))).alias("_n"))
-    return per_row.groupBy("tag", "year").agg(F.sum("_n").cast("bigint").alias("tag_count"),
-                                               F.count(F.lit(1)).alias("photo_count"))
+
+def tag_year_counts(photos: DataFrame) -> DataFrame:
+    """(tag, year, tag_count, photo_count) over all photos with a real year."""
+    return _tag_years(photos).where(F.col("tag").isNotNull())
 
 
 def rising_tags(photos: DataFrame, k: int = 20, min_count: int = 20) -> DataFrame:
     """Per year, the ``k`` tags whose photo count grew most over the previous
     year, among tags with at least ``min_count`` photos the year before."""
-    counts = tag_year_counts(photos).select("tag", "year", "photo_count")
-    years = photos.select(calendar_year("date_taken").alias("year")).where(F.col("year").isNotNull()).distinct()
+    checkpoint_dir(photos.sparkSession)
+    # Saved, as each year is compared with the one before it.
+    saved = _tag_years(photos).checkpoint()
+    years = saved.where(F.col("tag").isNull()).select("year")
+    counts = saved.where(F.col("tag").isNotNull()).select("tag", "year", "photo_count")
     prev = (counts.where(F.col("photo_count") >= min_count)
                   .select("tag", (F.col("year") + 1).alias("year"), F.col("photo_count").alias("prev_count")))
     grown = (prev.join(F.broadcast(years), "year")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -61,9 +62,17 @@ def test_distinct_tags_per_year_within_five_percent(spark, data_dir):
 
 def test_heavy_tags_keep_every_tag_above_the_share(spark, data_dir):
     photos, places = _inputs(spark, data_dir)
-    got = {(r.country, r.tag) for r in ap.approx_country_heavy_tags(photos, places).collect()}
-    assert got
-    assert all(c and t for c, t in got)
+    country = {r.place_id: r.place_url.lstrip("/").split("/")[0] for r in place_dimension(places).collect()}
+    uses = defaultdict(Counter)
+    for r in photos.collect():
+        if country.get(r.place_id):
+            uses[country[r.place_id]].update(t for t in (r.tags or "").split(" ") if t)
+    got = {(r.country, r.tag): r.tag_estimate for r in ap.approx_country_heavy_tags(photos, places).collect()}
+    for name, tags in uses.items():
+        total = sum(tags.values())
+        assert {t for t, n in tags.items() if n > 0.01 * total} <= {t for c, t in got if c == name}
+        assert all(tags[t] >= 0.005 * total and abs(n - tags[t]) <= 0.001 * total for (c, t), n in got.items() if c == name)
+    assert got and {c for c, _ in got} <= set(uses)
 
 
 def test_sample_estimates_scale_up(spark, data_dir):

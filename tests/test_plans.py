@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from placestats.plans import jobs
+from placestats.plans import analysis_jobs, jobs
 
 
 def _plan(df) -> str:
@@ -42,3 +42,16 @@ def test_all_locality_visitors_scan_photos_once(spark, data_dir):
         df = job(spark, str(data_dir / "sf0.001"))
         df.collect()
         assert len(_photo_scans(_plan(df))) == scans, job.__name__
+
+
+def test_monthly_counts_scan_photos_once(spark, data_dir):
+    df = analysis_jobs.locality_monthly_photo_counts(spark, str(data_dir / "sf0.001"))
+    df.collect()
+    assert len(_photo_scans(_plan(df))) == 1
+
+
+def test_rising_tags_compare_saved_counts(spark, data_dir):
+    # The photos are only read when the counts are saved.
+    df = analysis_jobs.rising_tags(spark, str(data_dir / "sf0.001"))
+    df.collect()
+    assert not _photo_scans(_plan(df))
