@@ -69,3 +69,13 @@ def test_small_manifests(spark, scratch):
 def test_row_digest(spark):
     row = spark.createDataFrame([(12, None, "", "é\n")], "a long, b string, c string, d string")
     assert row.select(merkle.row_digest(*map(F.col, "abcd"))).first()[0] == sha("2:12-0:3:é\n")
+
+
+def test_columns_named_like_those_of_a_proof(spark, scratch):
+    # Made-up columns: those of the manifest's own tables stay, those of a proof are replaced.
+    given = spark.createDataFrame([("x" * i, i, sha(str(i)), "t", 7, 8) for i in (1, 1, 2)],
+                                  "path string, root long, hash string, tree string, position int, row int")
+    merkle.write_manifest(given.withColumn("key", F.col("root")), f"{scratch}/m", "tree", "key", digest="hash")
+    found = merkle.read_proofs(spark, f"{scratch}/m").collect()
+    assert sorted((r.hash, r.tree, r.position, r.row) for r in found) == sorted((sha(str(i)), "t", 7, 8) for i in (1, 1, 2))
+    assert len({r.root for r in found}) == 1 and all(len(r.path) == 2 for r in found)
