@@ -170,16 +170,14 @@ def owner_travel_spread(photos: DataFrame, places: DataFrame) -> DataFrame:
     j = placed_photos(photos.where(F.col("owner") != ""), places, ["owner"], ["place_url", "locality_key"])
     seg = url_segments("place_url")
     j = j.withColumn("country", F.when(F.get(seg, 0) != "", F.get(seg, 0)))
-    per_country = (j.where(F.col("country").isNotNull())
-                    .groupBy("owner", "country").agg(F.count(F.lit(1)).alias("_n"))
-                    .groupBy("owner").agg(F.min(F.struct((-F.col("_n")).alias("n"), F.col("country")))
-                                          .alias("_home")))
-    totals = j.groupBy("owner").agg(F.count_distinct("country").alias("country_count"),
-                                    F.count_distinct("locality_key").alias("locality_count"),
-                                    F.count(F.lit(1)).alias("photo_count"))
-    return (totals.join(per_country, "owner", "left")
-                  .select("owner", "country_count", "locality_count", "photo_count",
-                          F.col("_home.country").alias("home_country")))
+    # A locality path lies in one country, so each step counts the groups of the last.
+    per_country = (j.groupBy("owner", "country", "locality_key").agg(F.count(F.lit(1)).alias("n"))
+                    .groupBy("owner", "country").agg(F.sum("n").alias("n"), F.count("locality_key").alias("localities")))
+    home = F.when(F.col("country").isNotNull(), F.struct((-F.col("n")).alias("n"), "country"))
+    return (per_country.groupBy("owner")
+            .agg(F.count("country").alias("country_count"), F.sum("localities").alias("locality_count"),
+                 F.sum("n").alias("photo_count"), F.min(home).alias("_home"))
+            .select("owner", "country_count", "locality_count", "photo_count", F.col("_home.country").alias("home_country")))
 
 
 def top_photographers_per_locality(photos: DataFrame, places: DataFrame, k: int = 5) -> DataFrame:

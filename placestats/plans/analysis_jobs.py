@@ -6,6 +6,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placestats.operators import activity as act
 from placestats.operators import approx as ap
@@ -293,6 +294,8 @@ def photo_analysis_table(spark: SparkSession, folder: str, table: str | None = N
     """Typed, distinct photo records, stored by year taken as the new content of
     ``table`` (default: a new folder beside the checkpoints)."""
     rows = act.photo_analysis_table(read_photos(spark, folder), read_places(spark, folder))
+    # Dealt by year, so that a task writes to few of the years' folders.
+    rows = rows.repartitionByRange("year", F.xxhash64("photo_id"))
     return replace_table(rows, table or scratch_path(spark, "photo-analysis"), ("year",))
 
 

@@ -44,10 +44,19 @@ def test_all_locality_visitors_scan_photos_once(spark, data_dir):
         assert len(_photo_scans(_plan(df))) == scans, job.__name__
 
 
-def test_monthly_counts_scan_photos_once(spark, data_dir):
-    df = analysis_jobs.locality_monthly_photo_counts(spark, str(data_dir / "sf0.001"))
-    df.collect()
-    assert len(_photo_scans(_plan(df))) == 1
+def test_analyses_scan_photos_once(spark, data_dir):
+    for job in (analysis_jobs.locality_monthly_photo_counts, analysis_jobs.owner_travel_spread):
+        df = job(spark, str(data_dir / "sf0.001"))
+        df.collect()
+        assert len(_photo_scans(_plan(df))) == 1, job.__name__
+
+
+def test_photo_table_has_few_files_a_year(spark, data_dir, scratch):
+    analysis_jobs.photo_analysis_table(spark, str(data_dir / "sf0.01"), str(scratch))
+    files = list(scratch.glob("version-*/year=*/*.parquet"))
+    years = {file.parent for file in files}
+    # A task more than there are years at most starts another file.
+    assert len(years) > 5 and len(files) <= len(years) + int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_rising_tags_compare_saved_counts(spark, data_dir):
