@@ -18,6 +18,7 @@ from placestats.operators import quality as qa
 from placestats.operators import regions, routes
 from placestats.operators import suggestions
 from placestats.operators import tag_model as tm
+from placestats.operators import themes as theme_model
 from placestats.operators import travel
 from placestats.operators.places import place_dimension
 from placestats.operators.visitors import photo_visits
@@ -334,3 +335,8 @@ def locality_suggestion_hits(spark: SparkSession, folder: str, k: int = 5) -> Da
     how often the most photographed localities do."""
     known = suggestions.known_localities(read_photos(spark, folder), read_places(spark, folder))
     return suggestions.measure_suggestions(known, k)
+
+
+def locality_themes(spark: SparkSession, folder: str, themes: int = 8) -> DataFrame:
+    """Themes learnt from the tags of all localities, and each locality's share of them."""
+    return theme_model.locality_themes(read_photos(spark, folder), read_places(spark, folder), themes)
