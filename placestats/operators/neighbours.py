@@ -53,6 +53,14 @@ def _near(side: float) -> list[Column]:
     return [(F.floor(F.col(f"p{a}") / side) + F.col(f"by.{a}")).alias(a) for a in "xyz"]
 
 
+def _reached_cubes(points: DataFrame, reach: float, side: float) -> DataFrame:
+    """A row for each cube that holds anything within ``reach`` of a point."""
+    for a in "xyz":
+        p = F.col(f"p{a}")
+        points = points.withColumn(a, F.explode(F.sequence(F.floor((p - reach) / side), F.floor((p + reach) / side))))
+    return points
+
+
 def _chord(a: str, b: str) -> Column:
     """Straight distance of two points on the unit sphere."""
     return F.sqrt(sum((F.col(f"{a}.p{c}") - F.col(f"{b}.p{c}")) ** 2 for c in "xyz"))
@@ -84,8 +92,9 @@ def nearest_localities(places: DataFrame, k: int = 5) -> DataFrame:
         side /= GROWTH
     found = []
     while True:
+        # Spark takes exploded rows for as few as before and would broadcast them.
         pairs = asked.select(F.struct(*asked.columns).alias("a"), _around(), "px", "py", "pz").select(
-            "a", *_near(side)).join(offered.select(F.struct(*offered.columns).alias("b"), *_cube(side)), ["x", "y", "z"])
+            "a", *_near(side)).hint("merge").join(offered.select(F.struct(*offered.columns).alias("b"), *_cube(side)), ["x", "y", "z"])
         best = Window.partitionBy("a").orderBy("chord", "b.place_id")
         near = (pairs.select("a", "b", F.when((F.col("a.latitude") == F.col("b.latitude")) & (F.col("a.longitude") == F.col("b.longitude")), 0.0)
                              .otherwise(_chord("a", "b")).alias("chord"))
@@ -137,21 +146,24 @@ def main_place_ids(places: DataFrame, max_km: float = 5.0) -> DataFrame:
     apart and their names, without case, white space and commas, differ by at most
     two characters; so are places linked through others.  Ids with equal names at
     one point are taken together first, and pairs are only formed of places in
-    neighbouring cubes whose names share a piece.
+    cubes within reach whose names share a piece.
     """
     checkpoint_dir(places.sparkSession)
     name = F.regexp_replace(F.lower("place_name"), r"[\s,]", "").alias("name")
     alike = ["place_type_id", "latitude", "longitude", "name"]
-    side = 2 * math.sin(max_km / EARTH_KM / 2) * (1 + 1e-9)
+    reach = 2 * math.sin(max_km / EARTH_KM / 2) * (1 + 1e-9)
+    # Most points reach few cubes of this size besides their own.
+    side = 4 * reach
     ids = located_places(places).select("place_id", "place_type_id", "latitude", "longitude", name)
     groups = _on_sphere(ids.groupBy(*alike).agg(F.min("place_id").alias("least"))).select(
         "least", F.col("place_type_id").alias("type"), "name", "px", "py", "pz").checkpoint()
     kept, asked = _pieces("name")
     one = F.struct("least", "name", "px", "py", "pz")
     left = groups.select("type", one.alias("a"), *_cube(side), F.explode(kept).alias("piece"))
-    right = groups.select("type", one.alias("b"), F.explode(asked).alias("piece"), "px", "py", "pz").select(
-        "type", "b", "piece", _around(), "px", "py", "pz").select("type", "b", "piece", *_near(side))
-    links = (left.join(right, ["type", "piece", "x", "y", "z"])
+    right = _reached_cubes(groups.select("type", one.alias("b"), asked.alias("pieces"), "px", "py", "pz"), reach, side).select(
+        "type", "b", F.explode("pieces").alias("piece"), "x", "y", "z")
+    # Spark takes exploded rows for as few as before and would broadcast them.
+    links = (left.join(right.hint("merge"), ["type", "piece", "x", "y", "z"])
              .where((F.col("a.least") != F.col("b.least")) & (_km(_chord("a", "b")) <= max_km)
                     & (F.levenshtein("a.name", "b.name", 2) >= 0))
              .select(F.col("a.least").alias("src"), F.col("b.least").alias("dst")))

@@ -7,6 +7,8 @@ import random
 
 import pytest
 
+from placestats.operators import neighbours
+from placestats.operators.graphs import connected_components
 from placestats.operators.neighbours import main_place_ids, nearest_localities
 from placestats.sources.schemas import PLACES
 
@@ -71,3 +73,12 @@ def test_merged_places_match_all_pairs(spark):
                     main[a[0]], changed = main[b[0]], True
     assert {r.place_id: r.main_id for r in main_place_ids(spark.createDataFrame(rows, PLACES)).collect()} == main
     assert 1 < len(set(main.values())) < 100
+
+
+def test_looked_up_places_are_not_broadcast(spark, monkeypatch):
+    # Few places make many rows to look up; the plan must not copy them to every task.
+    seen = []
+    monkeypatch.setattr(neighbours, "connected_components", lambda links: seen.append(links) or connected_components(links))
+    rows = [(f"i{i}", None, 50.0, 20.0 + i / 1000, f"Old Harbour Quarter {i}", "7", f"/{i}") for i in range(5)]
+    assert {r.main_id for r in main_place_ids(spark.createDataFrame(rows, PLACES)).collect()} == {"i0"}
+    assert "Broadcast" not in seen[0]._jdf.queryExecution().executedPlan().toString()
