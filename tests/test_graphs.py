@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from placestats.operators import graphs as gr
+from placestats.operators.shared_visitors import SharedVisitors
 from placestats.sources.schemas import PHOTOS, PLACES
 
 
@@ -129,3 +130,33 @@ def test_shared_visitor_edges_are_the_same_in_small_blocks(spark):
     for block in (2, 5, 256):
         got = {(r.src, r.dst): r.weight for r in gr.shared_visitor_edges(visits, block=block).collect()}
         assert got == expected, block
+
+
+def test_pairs_of_localities_are_counted_without_a_row_each(spark):
+    # Made-up visits: three photographers know all of 60 localities, others a few.
+    rows = [(f"all{k}", f"/L{i:02d}") for k in range(3) for i in range(60)]
+    rows += [(f"u{i}", f"/L{(i * k) % 60:02d}") for i in range(40) for k in (1, 2, 7)] + [(None, "/L01"), ("u1", None)]
+    shared = SharedVisitors(spark.createDataFrame(rows, "owner string, locality_url string"), 4, part=20)
+    known = np.zeros((60, 60))
+    for owner in {o for o, _ in rows}:
+        mine = sorted({int(place[2:]) for o, place in rows if o == owner and place})
+        known[np.ix_(mine, mine)] += 1
+    np.fill_diagonal(known, 0)
+    known[known < 4] = 0
+    assert shared.blocks.count() <= 6
+    name = {r.node: int(r.locality_url[2:]) for r in shared.numbers.collect()}
+    assert [name[n] for n in sorted(name)] == list(range(60))
+    found = np.zeros((60, 60))
+    for r in shared.edges().collect():
+        found[name[r.src], name[r.dst]] += r.weight
+    assert (found == known).all() and known.any()
+    best = {}
+    for r in sorted(shared.edges(strongest=2).collect(), key=lambda r: (r.src, -r.weight, r.dst)):
+        best.setdefault(name[r.src], []).append(name[r.dst])
+    for src, dst in best.items():
+        assert dst[:2] == sorted(np.flatnonzero(known[src]), key=lambda d: (-known[src, d], d))[:2]
+    got = np.zeros(60)
+    for r in shared.flow(shared.numbers.select("node", (F.col("node") + 1.0).alias("amount"))).collect():
+        got[name[r.node]] += r.flow
+    amounts = np.array([n + 1.0 for n in sorted(name)])
+    assert np.allclose(got, amounts @ known)
