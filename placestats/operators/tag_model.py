@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from placestats.functions.tags import tag_list
 from placestats.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast, join_dimension
 from placestats.operators.places import place_dimension
-from placestats.session import checkpoint_dir
+from placestats.session import checkpoint_dir, scratch_path
 
 FOLDS = 5
 
@@ -97,35 +97,33 @@ def predict(rows: DataFrame, keys: list[str], model: DataFrame, fallback: Column
     ``keys`` and ``tag_set``).  ``model_keys`` pick the model per row (the
     fold); ``fallback`` answers rows without any voting tag."""
     model_keys = list(model_keys)
-    # Equal rows are scored once and multiplied again at the end.
-    rows = rows.groupBy(*keys, *model_keys, "tag_set").agg(F.count(F.lit(1)).cast("int").alias("_copies"))
-    asked, keys = keys, [*keys, "_copies"]
-    tagged = rows.select(*keys, *model_keys, F.explode_outer("tag_set").alias("tag"))
+    # Saved with a number per row: each tag then carries the number, not the row's text.
+    path = scratch_path(rows.sparkSession, "tagged-rows")
+    (rows.select(*keys, *model_keys, "tag_set").withColumn("_row", F.monotonically_increasing_id())
+     .write.parquet(path))
+    rows = rows.sparkSession.read.parquet(path)
+    tagged = rows.select("_row", *model_keys, F.explode("tag_set").alias("tag"))
     votes = model.select(*model_keys, "tag", F.col("locality_url").alias("_cand"), "weight")
     if fits_broadcast(votes, limit):
         votes = F.broadcast(votes)
-    # Rows without tags skip the join, so they never pile up on a null key.
-    joined = (tagged.where(F.col("tag").isNotNull()).join(votes, [*model_keys, "tag"], "left")
-              .unionByName(tagged.where(F.col("tag").isNull())
-                                 .select(*keys, *model_keys, "tag", F.lit(None).cast("string").alias("_cand"),
-                                         F.lit(None).cast("double").alias("weight"))))
-    per_cand = joined.groupBy(*keys, *model_keys, "_cand").agg(
-        F.sum("weight").alias("_score"), F.count("weight").alias("_n"))
-    # Highest score first, then the smaller URL; rows without a vote sort last.
+    per_cand = (tagged.join(votes, [*model_keys, "tag"]).groupBy("_row", "_cand")
+                .agg(F.sum("weight").alias("_score"), F.count("weight").alias("_n")))
+    # Highest score first, then the smaller URL.
     order = F.struct(F.when(F.col("_cand").isNull(), 1).otherwise(0).alias("none"),
                      (-F.col("_score")).alias("neg"), F.col("_cand").alias("cand"), F.col("_n").alias("n"))
-    best = per_cand.groupBy(*keys, *model_keys).agg(F.min(order).alias("_b"))
-    best = best.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return best.select(*asked, *model_keys,
-                       F.coalesce(F.col("_b.cand"), fallback).alias("predicted_locality"),
-                       F.coalesce(F.col("_b.neg") * -1.0, F.lit(0.0)).alias("score"),
-                       F.coalesce(F.col("_b.n"), F.lit(0)).cast("bigint").alias("voting_tags"))
+    best = per_cand.groupBy("_row").agg(F.min(order).alias("_b"))
+    return rows.join(best, "_row", "left").select(
+        *keys, *model_keys,
+        F.coalesce(F.col("_b.cand"), fallback).alias("predicted_locality"),
+        F.coalesce(F.col("_b.neg") * -1.0, F.lit(0.0)).alias("score"),
+        F.coalesce(F.col("_b.n"), F.lit(0)).cast("bigint").alias("voting_tags"))
 
 
 def cross_validated_predictions(examples: DataFrame, folds: int = FOLDS, min_photos: int = 2) -> DataFrame:
     """Every labelled photo predicted by a model trained on the other folds.
 
-    ``examples`` has photo_id, tags, locality_url and tag_set.  Fold counts
+    ``examples`` has photo_id, locality_url, tag_set and, if it is to be
+    returned, the tags' text.  Fold counts
     are taken once; each fold's model uses the totals minus its own fold, so
     all folds are trained in the same aggregation pass.
     """
@@ -157,9 +155,9 @@ def cross_validated_predictions(examples: DataFrame, folds: int = FOLDS, min_pho
               .groupBy("fold").agg(F.min(F.struct((-F.col("c")).alias("nc"), F.col("locality_url"))).alias("b"))
               .collect())
     fallback = F.element_at(_scalar_map({r["fold"]: r["b"]["locality_url"] for r in priors}), F.col("fold"))
-    keys = ["photo_id", "tags", "locality_url"]
+    keys = [c for c in ("photo_id", "tags", "locality_url") if c in examples.columns]
     scored = predict(ex, keys, model, fallback, model_keys=["fold"])
-    return scored.select("photo_id", "tags", "locality_url", "fold", "predicted_locality", "score",
+    return scored.select(*keys, "fold", "predicted_locality", "score",
                          "voting_tags",
                          F.coalesce(F.col("predicted_locality") == F.col("locality_url"), F.lit(False))
                          .alias("correct"))
@@ -178,7 +176,8 @@ def locality_classifier_report(photos: DataFrame, places: DataFrame, folds: int
     """How well the tags' votes find each locality (by name): its photos, the
     photos predicted as it, and the precision and recall that follow.  Photos
     without a tag that votes have no prediction."""
-    guesses = cross_validated_predictions(labelled_photos(photos, places, label="locality"), folds, min_photos)
+    examples = labelled_photos(photos, places, label="locality")
+    guesses = cross_validated_predictions(examples, folds, min_photos)
     guesses = guesses.withColumn("predicted_locality", F.when(F.col("voting_tags") > 0, F.col("predicted_locality")))
     one, none = F.lit(1), F.lit(0)
     hit = F.coalesce(F.col("predicted_locality") == F.col("locality_url"), F.lit(False)).cast("int")

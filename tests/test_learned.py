@@ -117,3 +117,16 @@ def test_classifier_beats_the_most_common_locality(spark, data_dir):
     majority = (tm.labelled_photos(photos, places).groupBy("locality_url").count()
                 .agg(F.max("count") / F.sum("count")).collect()[0][0])
     assert accuracy > majority + 0.1
+
+
+def _few_photos(spark):
+    # Made-up photos of two localities; one has no tags.
+    places = spark.createDataFrame([_place("a", 1.0, 1.0, "/C/R/A"), _place("b", 2.0, 2.0, "/C/R/B")], PLACES)
+    rows = [_photo(str(i), "u", "" if i == 7 else "sea sun" if i % 2 else "hill sun", "ab"[i % 2]) for i in range(12)]
+    return spark.createDataFrame(rows, PHOTOS), places
+
+
+def test_the_text_of_a_photo_is_not_grouped_with_each_of_its_tags(spark):
+    plan = tm.tag_locality_classifier(*_few_photos(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "tags#" in plan
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "tags#" in line]
