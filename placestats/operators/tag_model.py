@@ -176,7 +176,7 @@ def locality_classifier_report(photos: DataFrame, places: DataFrame, folds: int
     """How well the tags' votes find each locality (by name): its photos, the
     photos predicted as it, and the precision and recall that follow.  Photos
     without a tag that votes have no prediction."""
-    examples = labelled_photos(photos, places, label="locality")
+    examples = labelled_photos(photos, places, label="locality").drop("tags")
     guesses = cross_validated_predictions(examples, folds, min_photos)
     guesses = guesses.withColumn("predicted_locality", F.when(F.col("voting_tags") > 0, F.col("predicted_locality")))
     one, none = F.lit(1), F.lit(0)

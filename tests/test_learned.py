@@ -130,3 +130,8 @@ def test_the_text_of_a_photo_is_not_grouped_with_each_of_its_tags(spark):
     plan = tm.tag_locality_classifier(*_few_photos(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert "tags#" in plan
     assert not [line for line in plan.splitlines() if "Aggregate" in line and "tags#" in line]
+
+
+def test_the_report_on_localities_keeps_no_text(spark):
+    plan = tm.locality_classifier_report(*_few_photos(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "tags#" not in plan
